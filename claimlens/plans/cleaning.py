@@ -157,8 +157,8 @@ def incomplete_facts(presc_raw: DataFrame) -> DataFrame:
 # Reference SQL (DuckDB dialect, over tables registered as views under their
 # names) stating what the cleaning returns; tests compare the plans with it.
 
-# A claim count read as a decimal number, or NULL.
-_DECIMAL_SQL = (
+# A text read as a decimal number after removing surrounding spaces, or NULL.
+DECIMAL_SQL = (
     "CASE WHEN regexp_full_match(trim({x}), '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
     "THEN TRY_CAST(trim({x}) AS DOUBLE) END"
 )
@@ -174,7 +174,7 @@ SELECT npi AS presc_id, nppes_provider_city AS presc_city, nppes_provider_state
        specialty_description AS presc_spclt,
        TRY_CAST(regexp_extract(years_of_exp, '[0-9]+', 0) AS INTEGER) AS years_of_exp,
        drug_name, total_claim_count AS raw_cnt,
-       {_DECIMAL_SQL.format(x="total_claim_count")} AS num_cnt,
+       {DECIMAL_SQL.format(x="total_claim_count")} AS num_cnt,
        total_day_supply, total_drug_cost, 'USA' AS country_name,
        concat_ws(' ', nppes_provider_first_name, nppes_provider_last_org_name) AS presc_fullname
 FROM presc_raw

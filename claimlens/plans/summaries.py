@@ -14,7 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import decimal_or_null
-from claimlens.plans.cleaning import claim_value
+from claimlens.plans.cleaning import CLEAN_PRESCRIPTIONS_SQL as _CLEAN
+from claimlens.plans.cleaning import DECIMAL_SQL, claim_value
 
 
 def _summary(facts: DataFrame, keys: Sequence[str], with_cost: bool) -> DataFrame:
@@ -67,3 +68,27 @@ def claim_count_quantiles_by_state(
     return facts.groupBy("presc_state").agg(F.count(value).alias("n"), q.alias("_q")).select(
         "presc_state", "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)]
     )
+
+
+# Reference SQL (DuckDB dialect) stating what the summaries return.
+_COST_SQL = DECIMAL_SQL.format(x="total_drug_cost")
+
+STATE_CLAIMS_SUMMARY_SQL = f"""
+SELECT presc_state, count(*) AS fact_rows, count(DISTINCT presc_id) AS prescribers,
+       sum(trx_cnt) AS total_claims, sum({_COST_SQL}) AS total_drug_cost
+FROM ({_CLEAN}) GROUP BY presc_state
+"""
+
+SPECIALTY_CLAIMS_SUMMARY_SQL = f"""
+SELECT presc_spclt, count(DISTINCT presc_id) AS prescribers, count(*) AS fact_rows,
+       sum(trx_cnt) AS total_claims, sum(trx_cnt) / count(DISTINCT presc_id) AS claims_per_prescriber
+FROM ({_CLEAN}) GROUP BY presc_spclt
+"""
+
+DRUG_COST_SUMMARY_SQL = f"""
+SELECT drug_name, prescribers, total_claims, total_drug_cost,
+       CASE WHEN total_claims <> 0 THEN total_drug_cost / total_claims END AS cost_per_claim
+FROM (SELECT drug_name, count(DISTINCT presc_id) AS prescribers, sum(trx_cnt) AS total_claims,
+             sum({_COST_SQL}) AS total_drug_cost
+      FROM ({_CLEAN}) GROUP BY drug_name)
+"""

@@ -8,10 +8,25 @@ perform them under the session's shared work folder and return what they wrote.
 
 from __future__ import annotations
 
+import hashlib
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from claimlens import tables
-from claimlens.plans import cities, cleaning, prescribers, summaries
+from claimlens.plans import cities, cleaning, history, landing, prescribers, quality, reports_job, summaries
+from claimlens.session import work_dir
+from claimlens.sinks.files import write_overwrite
+from claimlens.sources import csv_lines, staging
+
+log = logging.getLogger("claimlens")
+
+
+def _source_tag(data_dir: str) -> str:
+    """A short stable tag of a data folder, so that different source
+    environments land into different tables."""
+    return hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:10]
 
 
 def _clean(spark: SparkSession, data_dir: str, mode: str = cleaning.NUMERIC) -> DataFrame:
@@ -101,3 +116,155 @@ def drug_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_claim_count_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate median, 90th and 99th percentile of claim counts per state."""
     return summaries.claim_count_quantiles_by_state(_clean(spark, data_dir))
+
+
+def drop_incomplete_facts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows lacking an id or a drug, written to a quarantine table with the reason."""
+    path = work_dir(spark, "quarantine", "incomplete_facts")
+    write_overwrite(cleaning.incomplete_facts(tables.presc_raw(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def duplicate_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines landed more than once; also writes a de-duplicated copy of the landed table."""
+    raw = tables.presc_raw(spark, data_dir)
+    write_overwrite(history.deduplicated_lines(raw), work_dir(spark, "landing", "fact_deduplicated"))
+    return history.duplicate_fact_lines(raw)
+
+
+def current_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of each prescription line, written as the current table."""
+    path = work_dir(spark, "current", "fact_versions")
+    write_overwrite(history.current_fact_versions(tables.presc_raw(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and current claim count of each restated prescription line."""
+    return history.revision_diffs(tables.presc_raw(spark, data_dir))
+
+
+def prescriber_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescriber ids whose rows disagree on name, place or specialty."""
+    return history.prescriber_attribute_conflicts(tables.presc_raw(spark, data_dir))
+
+
+def prescriber_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latest attributes and first and last landing of each prescriber id."""
+    return history.prescriber_directory(tables.presc_raw(spark, data_dir))
+
+
+def prescriber_drug_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months, claims and cost per prescriber and drug over current versions."""
+    return history.prescriber_drug_totals(history.current_fact_versions(tables.presc_raw(spark, data_dir)))
+
+
+def monthly_claims_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines, prescribers and claims per claim month and state over current versions."""
+    return history.monthly_claims_by_state(history.current_fact_versions(tables.presc_raw(spark, data_dir)))
+
+
+def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed files that arrived more than 60 days after their claim month ended."""
+    return history.late_landed_files(tables.presc_raw(spark, data_dir))
+
+
+def reconcile_staged_and_landed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged prescription files against landed ones, with rows landed per file."""
+    return landing.reconcile_staged_and_landed(tables.staged_files(spark, data_dir), tables.presc_raw(spark, data_dir))
+
+
+def fact_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nulls, empties, distinct values and malformed numbers per raw prescription field."""
+    return quality.field_profile(tables.presc_raw(spark, data_dir))
+
+
+def city_dim_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated keys, missing values and unclean names of the city dimension."""
+    return quality.city_dim_profile(tables.city_dim(spark, data_dir))
+
+
+def staging_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data files by format, ignored entries and a load verdict per staging folder."""
+    return staging.staging_inventory(tables.staged_files(spark, data_dir))
+
+
+def load_staged_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The data files and format of every loadable staged dataset; datasets
+    that are empty or mix formats are named in an error log and give no rows."""
+    listing = tables.staged_files(spark, data_dir)
+    for dataset, verdict in staging.rejected_datasets(listing):
+        log.error("Staged dataset %s cannot be loaded: %s", dataset, verdict)
+    return staging.load_plan(listing)
+
+
+def land_staged_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies the city dimension and the prescription rows to the landing area."""
+    return landing.land_staged_datasets(
+        spark,
+        {
+            "dimension_city": tables.city_dim(spark, data_dir),
+            "fact": tables.presc_raw(spark, data_dir),
+        },
+        work_dir(spark, "landing"),
+    )
+
+
+def scan_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newer staged CSV files read with their header, fields as text."""
+    return csv_lines.scan_with_header(tables.fact_csv_lines(spark, data_dir))
+
+
+def scan_fact_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newer staged CSV files read without a header, columns by position."""
+    return csv_lines.scan_headerless(tables.fact_csv_lines(spark, data_dir))
+
+
+def infer_fact_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One inferred type per field of the newer staged CSV files."""
+    rows = csv_lines.scan_with_header(tables.fact_csv_lines(spark, data_dir))
+    return csv_lines.infer_types(rows, tables.PRESC_FILE_FIELDS)
+
+
+def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CSV lines whose field count differs from the header's, written to quarantine."""
+    path = work_dir(spark, "quarantine", "csv_lines")
+    write_overwrite(csv_lines.bad_lines(tables.fact_csv_lines(spark, data_dir)), path)
+    return spark.read.parquet(path)
+
+
+def land_incoming_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the newer staged CSV files once each, quarantining malformed lines."""
+    return landing.land_incoming_csv_files(
+        spark,
+        tables.fact_csv_lines(spark, data_dir),
+        landed_path=work_dir(spark, "landing", f"fact_incoming_{_source_tag(data_dir)}"),
+        quarantine_path=work_dir(spark, "quarantine", f"incoming_csv_lines_{_source_tag(data_dir)}"),
+    )
+
+
+def _job_options(spark: SparkSession) -> reports_job.ReportsJobOptions:
+    return reports_job.ReportsJobOptions(
+        city_report_path=work_dir(spark, "gold", "city_report"),
+        top_prescribers_path=work_dir(spark, "gold", "top_prescribers"),
+    )
+
+
+def prescriber_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs the reports job end to end; one row per report written."""
+    written = reports_job.run_reports_job(
+        spark,
+        tables.city_dim(spark, data_dir),
+        tables.presc_raw(spark, data_dir).select(*tables.PRESC_FILE_FIELDS),
+        _job_options(spark),
+    )
+    return spark.createDataFrame(written, "report STRING, row_count BIGINT")
+
+
+def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registers the written reports as tables; writes them first if absent."""
+    options = _job_options(spark)
+    if not landing.exists(spark, options.city_report_path) or not landing.exists(spark, options.top_prescribers_path):
+        prescriber_reports_job(spark, data_dir)
+    counts = reports_job.publish_reports(spark, options)
+    return spark.createDataFrame(counts, "table_name STRING, row_count BIGINT")
