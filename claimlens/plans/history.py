@@ -36,8 +36,10 @@ def duplicate_fact_lines(presc_raw: DataFrame) -> DataFrame:
 
 
 def deduplicated_lines(presc_raw: DataFrame) -> DataFrame:
-    """The landed table with each line once (copies are identical)."""
-    return presc_raw.dropDuplicates(LINE_KEY).select(*presc_raw.columns)
+    """The landed table with each distinct row once. Grouping by every column
+    needs no aggregation buffer, so Spark runs it as a hash aggregation with
+    map-side de-duplication before the shuffle."""
+    return presc_raw.distinct()
 
 
 def current_fact_versions(presc_raw: DataFrame) -> DataFrame:
