@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from claimlens.functions import decimal_or_null, first_integer, full_name, plain_decimal_text
-from claimlens.operators.impute import group_means, impute_group_mean
+from claimlens.operators.impute import DEFAULT_HOT_ROWS, group_means, impute_group_mean
 
 NUMERIC = "numeric"
 TEXT = "text"
@@ -94,12 +94,15 @@ def _kept_rows(presc_raw: DataFrame, country: str) -> DataFrame:
 
 def prescriber_claim_means(presc_raw: DataFrame) -> DataFrame:
     """Per prescriber id of the kept rows: the mean readable claim count
-    (``_group_mean``). Small next to the facts (one row per prescriber), so a
-    job may checkpoint it once and share it between reports."""
+    (``_group_mean``) and the number of rows whose count is missing
+    (``_missing_rows``). Small next to the facts (one row per prescriber), so
+    a job may checkpoint it once and share it between reports."""
     kept = presc_raw.where(complete_facts(presc_raw)).select(
-        F.col("npi").alias("presc_id"), decimal_or_null("total_claim_count").alias("_value")
+        F.col("npi").alias("presc_id"),
+        decimal_or_null("total_claim_count").alias("_value"),
+        F.col("total_claim_count").isNull().alias("_missing"),
     )
-    return group_means(kept, ["presc_id"], F.col("_value"))
+    return group_means(kept, ["presc_id"], F.col("_value"), F.col("_missing"))
 
 
 def clean_prescriptions(
@@ -107,6 +110,7 @@ def clean_prescriptions(
     mode: str = NUMERIC,
     country: str = DEFAULT_COUNTRY,
     means: DataFrame | None = None,
+    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Renames, adds the country, parses experience, merges names, drops rows
     lacking an id or drug, then imputes NULL claim counts by prescriber mean.
@@ -117,6 +121,8 @@ def clean_prescriptions(
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
     kept = _kept_rows(presc_raw, country)
     raw = F.col(_RAW_COUNT)
+    if means is None:
+        means = prescriber_claim_means(presc_raw)
     if mode == NUMERIC:
         present, fill = decimal_or_null(raw), (lambda mean: mean)
     else:
@@ -130,6 +136,7 @@ def clean_prescriptions(
         present=present,
         fill=fill,
         means=means,
+        hot_rows=hot_rows,
     )
     return imputed.select(*FACT_COLUMNS)
 

@@ -166,3 +166,14 @@ def test_text_mode_keeps_original_schema(spark):
     )
     nullable = {f.name: f.nullable for f in cleaning.clean_prescriptions(raw).schema.fields}
     assert nullable["country_name"] is False and nullable["presc_fullname"] is False
+
+
+@pytest.mark.parametrize("mode", cleaning.MODES)
+def test_hot_prescriber_split_gives_same_rows(spark, mode):
+    # With a threshold of one missing row, prescriber 1 (one missing count) is
+    # filled through the broadcast path; the result must not change.
+    city, raw = _inputs(spark)
+    plain = cleaning.clean_prescriptions(raw, mode=mode).collect()
+    split = cleaning.clean_prescriptions(raw, mode=mode, hot_rows=0).collect()
+    key = lambda r: r.total_day_supply
+    assert sorted(plain, key=key) == sorted(split, key=key)
