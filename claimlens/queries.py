@@ -93,6 +93,11 @@ def top_prescribers_by_total_claims(spark: SparkSession, data_dir: str) -> DataF
     return prescribers.top_prescribers_by_total_claims(_clean(spark, data_dir))
 
 
+def top_prescribers_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top five prescribers per specialty by total claims, one row each."""
+    return prescribers.top_prescribers_by_specialty(_clean(spark, data_dir))
+
+
 def top_drugs_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five drugs per state by total claims."""
     return prescribers.top_drugs_per_state(_clean(spark, data_dir))
