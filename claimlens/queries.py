@@ -248,10 +248,12 @@ def land_incoming_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _job_options(spark: SparkSession) -> reports_job.ReportsJobOptions:
+def _job_options(spark: SparkSession, data_dir: str) -> reports_job.ReportsJobOptions:
+    """Report folders of one source environment."""
+    tag = _source_tag(data_dir)
     return reports_job.ReportsJobOptions(
-        city_report_path=work_dir(spark, "gold", "city_report"),
-        top_prescribers_path=work_dir(spark, "gold", "top_prescribers"),
+        city_report_path=work_dir(spark, "gold", tag, "city_report"),
+        top_prescribers_path=work_dir(spark, "gold", tag, "top_prescribers"),
     )
 
 
@@ -261,14 +263,14 @@ def prescriber_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
         spark,
         tables.city_dim(spark, data_dir),
         tables.presc_raw(spark, data_dir).select(*tables.PRESC_FILE_FIELDS),
-        _job_options(spark),
+        _job_options(spark, data_dir),
     )
     return spark.createDataFrame(written, "report STRING, row_count BIGINT")
 
 
 def publish_report_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registers the written reports as tables; writes them first if absent."""
-    options = _job_options(spark)
+    options = _job_options(spark, data_dir)
     if not landing.exists(spark, options.city_report_path) or not landing.exists(spark, options.top_prescribers_path):
         prescriber_reports_job(spark, data_dir)
     counts = reports_job.publish_reports(spark, options)
