@@ -213,3 +213,14 @@ SELECT source_file, line_no, npi, drug_name,
 FROM presc_raw
 WHERE npi IS NULL OR drug_name IS NULL
 """
+
+WINDOW_GROUP_MEAN_SQL = f"""
+SELECT presc_id, avg(num_cnt) AS mean_trx_cnt, count(*) FILTER (WHERE raw_cnt IS NULL) AS missing_rows
+FROM ({_KEPT_FACTS_SQL}) GROUP BY presc_id
+"""
+
+AUDIT_ROW_COUNTS_SQL = """
+SELECT 'city_dim' AS table_name, count(*) AS row_count FROM city_dim
+UNION ALL
+SELECT 'presc_raw' AS table_name, count(*) AS row_count FROM presc_raw
+"""

@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from claimlens import tables
+from claimlens.operators.audit import row_counts
 from claimlens.plans import cities, cleaning, history, landing, prescribers, quality, reports_job, summaries
 from claimlens.session import work_dir
 from claimlens.sinks.files import write_overwrite
@@ -33,6 +34,24 @@ def _clean(spark: SparkSession, data_dir: str, mode: str = cleaning.NUMERIC) ->
     return cleaning.clean_prescriptions(tables.presc_raw(spark, data_dir), mode=mode)
 
 
+def audit_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count of each loaded input: the city dimension and the prescription rows."""
+    return row_counts({"city_dim": tables.city_dim(spark, data_dir), "presc_raw": tables.presc_raw(spark, data_dir)})
+
+
+def count_delimited_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each dimension city's zip list with its zip count (pieces split at single spaces)."""
+    return cities.zip_counts(tables.city_dim(spark, data_dir))
+
+
+def window_group_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per prescriber id: the mean readable claim count that fills missing
+    counts, and the number of rows that need it."""
+    return cleaning.prescriber_claim_means(tables.presc_raw(spark, data_dir)).select(
+        "presc_id", F.col("_group_mean").alias("mean_trx_cnt"), F.col("_missing_rows").alias("missing_rows")
+    )
+
+
 def clean_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city dimension's six report columns, names upper-cased."""
     return cleaning.clean_cities(tables.city_dim(spark, data_dir))
