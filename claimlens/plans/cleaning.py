@@ -26,8 +26,6 @@ MODES = (NUMERIC, TEXT)
 
 DEFAULT_COUNTRY = "USA"
 
-CITY_COLUMNS = ["city", "state_id", "state_name", "county_name", "population", "zips"]
-
 FACT_COLUMNS = [
     "presc_id",
     "presc_city",
@@ -73,20 +71,17 @@ def clean_cities(city_dim: DataFrame) -> DataFrame:
 
 def complete_facts(presc_raw: DataFrame) -> Column:
     """The filter of rows that have every required field."""
-    return F.col("npi").isNotNull() & F.col("drug_name").isNotNull()
+    condition = F.lit(True)
+    for field in REQUIRED_FIELDS:
+        condition = condition & F.col(field).isNotNull()
+    return condition
 
 
 def _kept_rows(presc_raw: DataFrame, country: str) -> DataFrame:
     return presc_raw.where(complete_facts(presc_raw)).select(
-        F.col("npi").alias("presc_id"),
-        F.col("nppes_provider_city").alias("presc_city"),
-        F.col("nppes_provider_state").alias("presc_state"),
-        F.col("specialty_description").alias("presc_spclt"),
+        *[F.col(raw).alias(clean) for raw, clean in FACT_RENAMES.items()],
         first_integer("years_of_exp").alias("years_of_exp"),
-        F.col("drug_name"),
         F.col("total_claim_count").alias(_RAW_COUNT),
-        F.col("total_day_supply"),
-        F.col("total_drug_cost"),
         F.lit(country).alias("country_name"),
         full_name("nppes_provider_first_name", "nppes_provider_last_org_name").alias("presc_fullname"),
     )

@@ -115,3 +115,12 @@ def test_monthly_totals_follow_revisions(spark):
     assert rows[("2023-01", "CA")].total_claims == 12.0 and rows[("2023-01", "CA")].lines == 1
     assert rows[("2023-01", "NV")].total_claims == 6.0
     assert rows[("2022-12", None)].lines == 1
+
+
+def test_compacted_log_reads_the_same(spark):
+    from claimlens.streaming import changelog
+
+    base = _run_rounds(spark, lambda s, b: facts.start_current_versions(s, str(b / "current"), str(b / "ckpt")))
+    snapshot = str(base / "snapshot")
+    changelog.compact(spark, str(base / "current"), history.VERSION_KEY, facts.CURRENT_COLUMNS, snapshot)
+    _same(spark.read.parquet(snapshot).select(*facts.CURRENT_COLUMNS), facts.read_current_versions(spark, str(base / "current")))
