@@ -3,7 +3,9 @@
 Nothing here creates or configures a session; the caller (``spark-submit``, a
 notebook or a test) owns it. Output folders live on shared storage named by the
 cluster: the ``claimlens.work.dir`` setting if given, else the checkpoint folder
-(``spark.checkpoint.dir``). A machine-local temporary folder is never used.
+(``spark.checkpoint.dir``), else the session's warehouse folder
+(``spark.sql.warehouse.dir``). A machine-local temporary folder is never chosen
+here.
 """
 
 from __future__ import annotations
@@ -18,23 +20,23 @@ log = logging.getLogger("claimlens")
 
 WORK_DIR_KEY = "claimlens.work.dir"
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
+WAREHOUSE_DIR_KEY = "spark.sql.warehouse.dir"
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names; raises if none is set."""
-    value = spark.conf.get(CHECKPOINT_DIR_KEY, None)
-    if not value:
-        value = spark.sparkContext.getCheckpointDir()
-    if not value:
-        raise RuntimeError(
-            "No shared folder for outputs: set spark.checkpoint.dir (or claimlens.work.dir) on the session"
-        )
-    return value.rstrip("/")
+def checkpoint_dir(spark: SparkSession) -> str | None:
+    """The shared checkpoint folder the cluster names, or None if none is set."""
+    value = spark.conf.get(CHECKPOINT_DIR_KEY, None) or spark.sparkContext.getCheckpointDir()
+    return value.rstrip("/") if value else None
 
 
 def work_dir(spark: SparkSession, *parts: str) -> str:
     """A folder for outputs under the shared work root, e.g. ``work_dir(spark, 'gold', 'city_report')``."""
-    root = spark.conf.get(WORK_DIR_KEY, None) or checkpoint_dir(spark) + "/claimlens"
+    root = spark.conf.get(WORK_DIR_KEY, None)
+    if not root:
+        base = checkpoint_dir(spark) or spark.conf.get(WAREHOUSE_DIR_KEY, None)
+        if not base:
+            raise RuntimeError("No shared folder for outputs: set claimlens.work.dir or spark.checkpoint.dir")
+        root = base.rstrip("/") + "/claimlens"
     return "/".join([root.rstrip("/"), *parts])
 
 
@@ -43,11 +45,17 @@ def fresh_dir(spark: SparkSession, *parts: str) -> str:
     return work_dir(spark, *parts[:-1], f"{parts[-1]}-{uuid.uuid4().hex[:12]}")
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> None:
-    """Makes ``DataFrame.checkpoint()`` usable: sets the context's checkpoint
-    folder from the session setting when the context has none yet."""
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(checkpoint_dir(spark))
+def can_checkpoint(spark: SparkSession) -> bool:
+    """Whether ``DataFrame.checkpoint()`` has a shared folder to write to. The
+    context picks up ``spark.checkpoint.dir`` at start; a folder named only in
+    the session's settings is applied to the context here."""
+    if spark.sparkContext.getCheckpointDir() is not None:
+        return True
+    named = spark.conf.get(CHECKPOINT_DIR_KEY, None)
+    if named:
+        spark.sparkContext.setCheckpointDir(named)
+        return True
+    return False
 
 
 def check_session(spark: SparkSession) -> DataFrame:
