@@ -144,7 +144,7 @@ def approx_claim_count_quantiles_by_state(spark: SparkSession, data_dir: str) ->
 
 def drop_incomplete_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw rows lacking an id or a drug, written to a quarantine table with the reason."""
-    path = work_dir(spark, "quarantine", "incomplete_facts")
+    path = work_dir(spark, "quarantine", _source_tag(data_dir), "incomplete_facts")
     write_overwrite(cleaning.incomplete_facts(tables.presc_raw(spark, data_dir)), path)
     return spark.read.parquet(path)
 
@@ -152,13 +152,13 @@ def drop_incomplete_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def duplicate_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines landed more than once; also writes a de-duplicated copy of the landed table."""
     raw = tables.presc_raw(spark, data_dir)
-    write_overwrite(history.deduplicated_lines(raw), work_dir(spark, "landing", "fact_deduplicated"))
+    write_overwrite(history.deduplicated_lines(raw), work_dir(spark, "landing", _source_tag(data_dir), "fact_deduplicated"))
     return history.duplicate_fact_lines(raw)
 
 
 def current_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The current version of each prescription line, written as the current table."""
-    path = work_dir(spark, "current", "fact_versions")
+    path = work_dir(spark, "current", _source_tag(data_dir), "fact_versions")
     write_overwrite(history.current_fact_versions(tables.presc_raw(spark, data_dir)), path)
     return spark.read.parquet(path)
 
@@ -230,7 +230,7 @@ def land_staged_datasets(spark: SparkSession, data_dir: str) -> DataFrame:
             "dimension_city": tables.city_dim(spark, data_dir),
             "fact": tables.presc_raw(spark, data_dir),
         },
-        work_dir(spark, "landing"),
+        work_dir(spark, "landing", _source_tag(data_dir)),
     )
 
 
@@ -252,7 +252,7 @@ def infer_fact_csv_types(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_bad_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """CSV lines whose field count differs from the header's, written to quarantine."""
-    path = work_dir(spark, "quarantine", "csv_lines")
+    path = work_dir(spark, "quarantine", _source_tag(data_dir), "csv_lines")
     write_overwrite(csv_lines.bad_lines(tables.fact_csv_lines(spark, data_dir)), path)
     return spark.read.parquet(path)
 
@@ -262,8 +262,8 @@ def land_incoming_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing.land_incoming_csv_files(
         spark,
         tables.fact_csv_lines(spark, data_dir),
-        landed_path=work_dir(spark, "landing", f"fact_incoming_{_source_tag(data_dir)}"),
-        quarantine_path=work_dir(spark, "quarantine", f"incoming_csv_lines_{_source_tag(data_dir)}"),
+        landed_path=work_dir(spark, "landing", _source_tag(data_dir), "fact_incoming"),
+        quarantine_path=work_dir(spark, "quarantine", _source_tag(data_dir), "incoming_csv_lines"),
     )
 
 
