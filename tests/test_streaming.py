@@ -84,9 +84,11 @@ def test_current_versions_match_batch(spark):
     base = _run_rounds(spark, lambda s, b: facts.start_current_versions(s, str(b / "current"), str(b / "ckpt")))
     got = facts.read_current_versions(spark, str(base / "current"))
     _same(got, history.current_fact_versions(_all_rows(spark)))
-    # Replaying the last batch (as after a crash before its commit) changes nothing.
+    # Replaying the last batch (as after a crash before its commit, when Spark
+    # hands the same rows to the sink again) changes nothing.
     last = max(int(p.name.split("=")[1]) for p in (base / "current").glob("batch_id=*"))
-    replay = got.where(F.col("claim_month") == "2023-01")
+    original = spark.read.parquet(str(base / "current" / f"batch_id={last}"))
+    replay = spark.createDataFrame(original.collect(), original.schema).select(*facts.CURRENT_COLUMNS)
     facts.merge_current_batch(replay, last, str(base / "current"))
     _same(facts.read_current_versions(spark, str(base / "current")), history.current_fact_versions(_all_rows(spark)))
 
