@@ -26,7 +26,14 @@ def batch_path(root: str, batch_id: int) -> str:
 
 
 def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Writes one batch's changed rows, replacing any earlier attempt of it."""
+    """Writes one batch's changed rows, replacing any earlier attempt of it.
+
+    With ``partition_by``, rows are first rebalanced by those columns
+    (adaptive execution sizes the partitions, splitting a large group and
+    merging small ones), so each folder gets a few right-sized files rather
+    than one small file per shuffle partition."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
