@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 # A plain decimal number: optional sign, digits with an optional fraction (or a
 # bare fraction), and an optional exponent. Nothing else: no spaces, thousands
-# separators, currency signs, 'NaN' or 'Infinity'.
-DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+# separators, currency signs, 'NaN' or 'Infinity'. Patterns end with \z, the
+# absolute end, since $ would also match before a final line terminator.
+DECIMAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # An integer as CSV type inference sees it: an optional minus sign and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def _col(c: Column | str) -> Column:

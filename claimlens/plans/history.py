@@ -140,7 +140,7 @@ def monthly_claims_by_state(current: DataFrame) -> DataFrame:
 def month_end(claim_month) -> F.Column:
     """The first instant after a 'YYYY-MM' month, as TIMESTAMP_NTZ; NULL for
     any other text."""
-    valid = claim_month.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])$")
+    valid = claim_month.rlike(r"^[0-9]{4}-(0[1-9]|1[0-2])\z")
     first_day = F.make_date(
         F.substr(claim_month, F.lit(1), F.lit(4)).cast("int"), F.substr(claim_month, F.lit(6), F.lit(2)).cast("int"), F.lit(1)
     )
