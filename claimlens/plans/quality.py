@@ -39,9 +39,9 @@ def field_profile(
     if missing:
         raise MissingFieldError(f"required field(s) missing from the input: {', '.join(missing)}")
     fields = [f for f in fields if f in df.columns]
-    pairs = df.select(
-        F.explode(F.array(*[F.struct(F.lit(f).alias("column_name"), F.col(f).cast("string").alias("value")) for f in fields])).alias("p")
-    ).select("p.column_name", "p.value")
+    pairs = df.select(*[F.col(f).cast("string").alias(f) for f in fields]).unpivot(
+        ids=[], values=fields, variableColumnName="column_name", valueColumnName="value"
+    )
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     numeric = F.col("column_name").isin(*numeric_fields)
     profile = per_value.groupBy("column_name").agg(
