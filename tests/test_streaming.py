@@ -86,7 +86,9 @@ def test_current_versions_match_batch(spark):
     _same(got, history.current_fact_versions(_all_rows(spark)))
     # Replaying the last batch (as after a crash before its commit, when Spark
     # hands the same rows to the sink again) changes nothing.
-    last = max(int(p.name.split("=")[1]) for p in (base / "current").glob("batch_id=*"))
+    last = max(
+        int(p.name.split("=")[1]) for p in (base / "current").glob("batch_id=*") if any(p.glob("claim_month=*"))
+    )
     original = spark.read.parquet(str(base / "current" / f"batch_id={last}"))
     replay = spark.createDataFrame(original.collect(), original.schema).select(*facts.CURRENT_COLUMNS)
     facts.merge_current_batch(replay, last, str(base / "current"))
