@@ -25,6 +25,8 @@ from claimlens.operators.joins import broadcast_if_small
 # Bounds of a block of sets that one task compares with another block.
 BLOCK_SETS = 1024
 BLOCK_ELEMENTS = 2_000_000
+# Signatures that a task holds before it passes them on.
+HELD_SIGNATURES = 500_000
 
 
 def near_duplicates(
@@ -111,30 +113,33 @@ def _block_sets(least: Similarity):
 
 def _sign(words: int, least: Similarity, parts: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The signatures of a batch's distinct sets, packed by the part of the hash domain where they meet."""
+        """The signatures of distinct sets, packed by the part of the hash domain where they meet."""
         for batch in batches:
-            ids, firsts = np.asarray(batch["id"]), {}
-            found, owners, bands = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int32)]
-            sets = {}
+            ids, sets, n = np.asarray(batch["id"]), {}, 0
             for row, elements in shingle_sets(batch["text"], words):
                 if len(elements):
                     key = _key(elements)
-                    if key not in firsts:
-                        sets[key] = signatures(elements, least)
-                    firsts[key] = min(firsts.get(key, ids[row]), ids[row])
-            for key, signed in sets.items():
-                for number, values in signed:
-                    found.append(values)
-                    owners.append(np.full(len(values), firsts[key]))
-                    bands.append(np.full(len(values), number, np.int32))
-            yield from _packed(*_folded(np.concatenate(found), np.concatenate(owners), np.concatenate(bands)), parts)
+                    if key in sets:
+                        sets[key] = min(sets[key][0], ids[row]), sets[key][1]
+                    else:
+                        sets[key] = ids[row], signatures(elements, least)
+                        n += sum(len(values) for _, values in sets[key][1])
+                if n >= HELD_SIGNATURES:
+                    yield _packed(*_folded(sets), parts)
+                    sets, n = {}, 0
+            yield _packed(*_folded(sets), parts)
 
     return sign
 
 
-def _folded(found: np.ndarray, ids: np.ndarray, bands: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """One owner per signature. The others are tied to it by a signature of their own,
-    so a signature shared by very many documents leaves a batch once."""
+def _folded(sets: dict[bytes, tuple[int, list[tuple[int, np.ndarray]]]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Signatures, owners and bands, with one owner per signature. The others are tied to it by a
+    signature of their own, so a signature shared by very many documents leaves a task once at a time."""
+    rows = [(values, owner, number) for owner, signed in sets.values() for number, values in signed]
+    sizes = [len(values) for values, _, _ in rows]
+    found = np.concatenate([np.zeros(0, np.uint64), *(values for values, _, _ in rows)])
+    ids = np.repeat(np.array([owner for _, owner, _ in rows], np.int64), sizes)
+    bands = np.repeat(np.array([number for _, _, number in rows], np.int32), sizes)
     order = np.argsort(found, kind="stable")
     found, ids, bands = found[order], ids[order], bands[order]
     new = np.ones(len(found), bool)
@@ -149,7 +154,7 @@ def _folded(found: np.ndarray, ids: np.ndarray, bands: np.ndarray) -> tuple[np.n
     )
 
 
-def _packed(found: np.ndarray, ids: np.ndarray, bands: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
+def _packed(found: np.ndarray, ids: np.ndarray, bands: np.ndarray, parts: int) -> pa.RecordBatch:
     part = (found >> np.uint64(40)).astype(np.int64) % parts
     order = np.lexsort((ids, part))
     cuts = np.searchsorted(part[order], np.arange(parts + 1))
@@ -159,7 +164,7 @@ def _packed(found: np.ndarray, ids: np.ndarray, bands: np.ndarray, parts: int) -
         for name, value in zip(rows, (k, found[own].tobytes(), ids[own].tobytes(), bands[own].tobytes()), strict=True):
             rows[name].append(value)
     kinds = (pa.int32(), pa.binary(), pa.binary(), pa.binary())
-    yield pa.record_batch([pa.array(v, t) for v, t in zip(rows.values(), kinds, strict=True)], list(rows))
+    return pa.record_batch([pa.array(v, t) for v, t in zip(rows.values(), kinds, strict=True)], list(rows))
 
 
 def _groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[tuple[object, list[tuple]]]:
