@@ -20,7 +20,12 @@ from claimlens.llm.storage import saved
 from claimlens.operators.joins import broadcast_if_small
 from claimlens.session import fresh_dir
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State on disk; stores grow as they fill up instead of reserving room, and only changes are uploaded per batch.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 GROUPS = "digest STRING, n LONG, latest STRUCT<id: LONG, locator: STRING>, batch LONG"
 
 
@@ -39,7 +44,8 @@ def register(spark: SparkSession, arrivals: str, registry: str) -> DataFrame:
     """
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
-    session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    for name, value in STATE_SETTINGS.items():
+        session.conf.set(name, value)
 
     def keep(changed: DataFrame, batch: int) -> None:
         changed.write.mode("overwrite").parquet(f"{registry}/groups/batch={batch}")
