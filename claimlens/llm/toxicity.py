@@ -205,17 +205,17 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     return w
 
 
-def fit(labelled: DataFrame, seed: int = 7) -> Model:
-    """Learns from ``id``, ``text`` and ``label`` (1: toxic).
+def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
+    """Learns from the texts in ``docs`` (``id``, ``text``) that ``labels`` (``id``, ``label``; 1: toxic) knows.
 
-    At most ``SAMPLE_TEXTS`` labelled texts are used, the first by a hash of
-    their ids, and of copies only one, known by their longest sentence. Where no
-    word stands out, every text scores the share of toxic ones; without labels, 0.
+    At most ``SAMPLE_TEXTS`` labels are used, the first by a hash of their ids,
+    and of copies only one, known by their longest sentence. Where no word stands
+    out, every text scores the share of toxic ones; without labels, 0.
     """
+    known = labels.where("label IS NOT NULL").orderBy(F.xxhash64("id"), "id").limit(SAMPLE_TEXTS)
     sample = saved(
-        labelled.where("label IS NOT NULL AND text IS NOT NULL")
-        .orderBy(F.xxhash64("id"), "id")
-        .limit(SAMPLE_TEXTS)
+        docs.where("text IS NOT NULL")
+        .join(F.broadcast(known), "id")
         .withColumn("sentences", F.split("text", r"[.!?\n]+"))
         .withColumn("longest", F.array_max(F.transform("sentences", lambda s: F.struct(F.length(s), s))))
         .groupBy("longest")
@@ -292,9 +292,8 @@ def toxicity_scores(docs: DataFrame, labels: DataFrame) -> DataFrame:
     Learns from ``labels`` (``doc_id``, ``toxic``) of a fixed three quarters of all ids.
     """
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
-    known = labels.where(~held_out).select("doc_id", F.col("toxic").alias("label"))
-    labelled = docs.select("doc_id", "text").join(known, "doc_id").withColumnRenamed("doc_id", "id")
-    return score(docs, fit(labelled)).select(
+    known = labels.where(~held_out).select(F.col("doc_id").alias("id"), F.col("toxic").alias("label"))
+    return score(docs, fit(docs.select(F.col("doc_id").alias("id"), "text"), known)).select(
         "doc_id",
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         "score",
