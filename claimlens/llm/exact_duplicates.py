@@ -94,6 +94,7 @@ def exact_duplicates(
         .select("id", normalized(F.col("text")).alias("text"))
         .withColumn("sha", F.sha2("text", 256))
         .withColumn("digest", F.substring("sha", 1, digest_length))
+        .join(broadcast_if_small(hits.select("digest")), "digest", "left_semi")  # rows without an id share no id
     )
     latest = hits.select("digest", F.col("latest.id").alias("id")).join(texts.select("digest", "id", "text"), ["digest", "id"])
     latest = latest.groupBy("digest").agg(F.first("text").alias("other"))
