@@ -77,7 +77,13 @@ def complete_facts(presc_raw: DataFrame) -> Column:
     return condition
 
 
+def _as_text(presc_raw: DataFrame) -> DataFrame:
+    """The rows with every field as text, whatever types a reader inferred."""
+    return presc_raw.select(*[F.col(name).cast("string").alias(name) for name in presc_raw.columns])
+
+
 def _kept_rows(presc_raw: DataFrame, country: str) -> DataFrame:
+    presc_raw = _as_text(presc_raw)
     return presc_raw.where(complete_facts(presc_raw)).select(
         *[F.col(raw).alias(clean) for raw, clean in FACT_RENAMES.items()],
         first_integer("years_of_exp").alias("years_of_exp"),
@@ -92,6 +98,7 @@ def prescriber_claim_means(presc_raw: DataFrame) -> DataFrame:
     (``_group_mean``) and the number of rows whose count is missing
     (``_missing_rows``). Small next to the facts (one row per prescriber), so
     a job may checkpoint it once and share it between reports."""
+    presc_raw = _as_text(presc_raw)
     kept = presc_raw.where(complete_facts(presc_raw)).select(
         F.col("npi").alias("presc_id"),
         decimal_or_null("total_claim_count").alias("_value"),

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from claimlens import tables
 from claimlens.operators.audit import row_counts
 from claimlens.plans import cities, cleaning, history, landing, prescribers, quality, reports_job, summaries
-from claimlens.session import work_dir
+from claimlens.session import check_session, work_dir
 from claimlens.sinks.files import write_overwrite
 from claimlens.sources import csv_lines, staging
 
@@ -268,16 +268,18 @@ def land_incoming_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _job_options(spark: SparkSession, data_dir: str) -> reports_job.ReportsJobOptions:
-    """Report folders of one source environment."""
+    """Report folders and database of one source environment."""
     tag = _source_tag(data_dir)
     return reports_job.ReportsJobOptions(
         city_report_path=work_dir(spark, "gold", tag, "city_report"),
         top_prescribers_path=work_dir(spark, "gold", tag, "top_prescribers"),
+        database=f"{reports_job.DEFAULT_DATABASE}_{tag}",
     )
 
 
 def prescriber_reports_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs the reports job end to end; one row per report written."""
+    check_session(spark)
     written = reports_job.run_reports_job(
         spark,
         tables.city_dim(spark, data_dir),
