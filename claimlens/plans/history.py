@@ -10,7 +10,7 @@ or prescriber holding a large share of the rows never reaches one task whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import decimal_or_null, first_integer
@@ -81,6 +81,57 @@ def prescriber_attribute_conflicts(presc_raw: DataFrame) -> DataFrame:
     return counts.where((F.col("names") > 1) | (F.col("places") > 1) | (F.col("specialties") > 1))
 
 
+def monthly_cost_per_claim_by_state(current: DataFrame) -> DataFrame:
+    """Price per claim of each claim month and prescriber state, over current
+    versions. Only lines with both a readable claim count and a readable cost
+    count, so that a line lacking one can't distort the price."""
+    priced = current.select(
+        "claim_month",
+        "nppes_provider_state",
+        decimal_or_null("total_claim_count").alias("claims"),
+        decimal_or_null("total_drug_cost").alias("cost"),
+    ).where("claims IS NOT NULL AND cost IS NOT NULL")
+    sums = priced.groupBy("claim_month", "nppes_provider_state").agg(
+        F.count(F.lit(1)).alias("lines"), F.sum("claims").alias("total_claims"), F.sum("cost").alias("total_drug_cost")
+    )
+    price = F.when(F.col("total_claims") != 0, F.col("total_drug_cost") / F.col("total_claims"))
+    return sums.withColumn("cost_per_claim", price)
+
+
+def _place_name(column: str) -> Column:
+    return F.upper(F.regexp_replace(column, r"^\s+|\s+$", ""))
+
+
+def prescriber_moves(presc_raw: DataFrame) -> DataFrame:
+    """Each change of a prescriber's place from one claim month to the next one
+    with a place. A month's place is that of its latest landed row; letter case
+    and surrounding white space don't count, and a missing place is no move.
+    The window sees one row per prescriber and month."""
+    placed = presc_raw.select(
+        "npi",
+        "claim_month",
+        *VERSION_ORDER,
+        _place_name("nppes_provider_city").alias("city"),
+        _place_name("nppes_provider_state").alias("state"),
+    ).where("npi IS NOT NULL AND city <> '' AND state <> ''")
+    latest = F.max(F.struct(*VERSION_ORDER, "city", "state")).alias("latest")
+    months = placed.groupBy("npi", "claim_month").agg(latest)
+    place = months.select("npi", "claim_month", F.struct("latest.city", "latest.state").alias("after"))
+    before = F.lag("after").over(Window.partitionBy("npi").orderBy("claim_month"))
+    return (
+        place.withColumn("before", before)
+        .where("before <> after")
+        .select(
+            "npi",
+            F.col("claim_month").alias("move_month"),
+            F.col("before.city").alias("city_before"),
+            F.col("before.state").alias("state_before"),
+            F.col("after.city").alias("city_after"),
+            F.col("after.state").alias("state_after"),
+        )
+    )
+
+
 def prescriber_directory(presc_raw: DataFrame) -> DataFrame:
     """One row per prescriber id: attributes of its latest landed row, its
     row count and first and last landing times."""

@@ -188,6 +188,16 @@ def monthly_claims_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.monthly_claims_by_state(history.current_fact_versions(tables.presc_raw(spark, data_dir)))
 
 
+def monthly_cost_per_claim_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cost per claim for each claim month and state over current versions."""
+    return history.monthly_cost_per_claim_by_state(history.current_fact_versions(tables.presc_raw(spark, data_dir)))
+
+
+def prescriber_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prescribers who moved: the month of each move and the places before and after."""
+    return history.prescriber_moves(tables.presc_raw(spark, data_dir))
+
+
 def late_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files that arrived more than 60 days after their claim month ended."""
     return history.late_landed_files(tables.presc_raw(spark, data_dir))
@@ -239,6 +249,12 @@ def scan_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     return csv_lines.scan_with_header(tables.fact_csv_lines(spark, data_dir))
 
 
+def clean_inferred_csv_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Newer staged CSV files cleaned into the all-text schema. Fields are cleaned
+    as text, so a type inferred for one of them can't change the result."""
+    return cleaning.clean_prescriptions(scan_fact_csv(spark, data_dir), cleaning.TEXT)
+
+
 def scan_fact_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newer staged CSV files read without a header, columns by position."""
     return csv_lines.scan_headerless(tables.fact_csv_lines(spark, data_dir))
