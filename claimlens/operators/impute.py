@@ -3,15 +3,12 @@
 The mean is computed with a grouped aggregation (partial sums and counts are
 combined on the map side, so a group holding a large share of the rows costs no
 more than any other) and joined back only to the rows that need it. Rows that
-already have a value never take part in a shuffle. This replaces a window over
-the group, which would shuffle and sort every row by the group key and send a
-hot group to a single task.
+already have a value never take part in a shuffle.
 
-Hot groups in the join: the aggregation also counts each group's rows that need
-a mean. Groups with more than ``hot_rows`` of them are few (at most the number
-of rows needing a mean divided by ``hot_rows``); their means are broadcast after
-a size check and their rows are filled on the map side, never shuffled. Only
-the remaining rows are joined by shuffle.
+The join is always split: each row that needs a mean falls into one of ``PARTS``
+parts of its group, by a hash of columns that vary within the group, and the
+mean is repeated once for each part that has such rows. A group's rows so reach
+many tasks, and the repeated means never outnumber the rows that need them.
 """
 
 from __future__ import annotations
@@ -23,74 +20,53 @@ from pyspark.sql import functions as F
 
 MEAN_COL = "_group_mean"
 MISSING_COL = "_missing_rows"
+PARTS_COL = "_missing_parts"
 
-# A group with more rows needing a mean than this is filled by broadcast.
-DEFAULT_HOT_ROWS = 1_000_000
-# Bound on hot groups broadcast; above it they are joined by shuffle as well.
-MAX_HOT_GROUPS = 100_000
+# Parts of a group in the join; one bit of a LONG says whether a part has rows.
+PARTS = 64
 
 
-def group_means(df: DataFrame, keys: Sequence[str], value: Column, missing: Column | None = None) -> DataFrame:
+def _part(spread: Sequence[str]) -> Column:
+    return F.pmod(F.xxhash64(*spread), F.lit(PARTS)).cast("int")
+
+
+def group_means(df: DataFrame, keys: Sequence[str], value: Column, missing: Column, spread: Sequence[str]) -> DataFrame:
     """One row per group: the keys, the mean of ``value`` (NULLs ignored, NULL
-    when the group has no value) and, when ``missing`` is given, the number of
-    the group's rows for which it holds (``_missing_rows``)."""
-    aggs = [F.avg(value).alias(MEAN_COL)]
-    if missing is not None:
-        aggs.append(F.count(F.when(missing, 1)).alias(MISSING_COL))
-    return df.groupBy(*keys).agg(*aggs)
+    when the group has no value), the number of rows for which ``missing``
+    holds, and a bit for each part, by the columns ``spread``, that has some."""
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), _part(spread))
+    return df.groupBy(*keys).agg(
+        F.avg(value).alias(MEAN_COL),
+        F.count(F.when(missing, 1)).alias(MISSING_COL),
+        F.bit_or(F.when(missing, bit)).alias(PARTS_COL),
+    )
 
 
 def impute_group_mean(
     df: DataFrame,
+    means: DataFrame,
     *,
     keys: Sequence[str],
-    value: Column,
     missing: Column,
+    spread: Sequence[str],
     output: str,
     present: Column,
     fill: Callable[[Column], Column] = lambda mean: mean,
-    means: DataFrame | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
 ) -> DataFrame:
     """Adds column ``output``: ``present`` where ``missing`` is false, else
-    ``fill(mean)``, the mean of ``value`` over the rows sharing ``keys``.
+    ``fill(mean)`` with the group's mean.
 
-    ``missing`` must never be NULL (test the raw value with ``isNull``).
-    ``means`` may be given when the caller has already computed, and perhaps
-    checkpointed, ``group_means(df, keys, value, missing)``; otherwise the
-    check for hot groups runs the means aggregation once more. Column order is
-    kept, with ``output`` last; row order is not.
+    ``means`` is ``group_means`` of the same rows with the same ``keys``,
+    ``missing`` and ``spread``. ``missing`` must never be NULL (test the raw
+    value with ``isNull``). Column order is kept, with ``output`` last; row
+    order is not.
     """
-    if means is None:
-        means = group_means(df, keys, value, missing)
     columns = [c for c in df.columns if c != output]
     have = df.where(~missing).select(*columns, present.alias(output))
-    need = df.where(missing)
-
-    cold_means = means
-    parts = [have]
-    if MISSING_COL in means.columns:
-        hot = means.where(F.col(MISSING_COL) > hot_rows).select(*keys, MEAN_COL)
-        # Reads at most MAX_HOT_GROUPS + 1 rows of the means table.
-        n_hot = hot.limit(MAX_HOT_GROUPS + 1).count()
-        if 0 < n_hot <= MAX_HOT_GROUPS:
-            tagged = need.join(
-                F.broadcast(hot.withColumnRenamed(MEAN_COL, "_hot_mean").withColumn("_is_hot", F.lit(True))),
-                list(keys),
-                "left",
-            )
-            parts.append(
-                tagged.where(F.col("_is_hot").isNotNull()).select(*columns, fill(F.col("_hot_mean")).alias(output))
-            )
-            need = tagged.where(F.col("_is_hot").isNull()).select(*columns)
-            cold_means = means.where(F.col(MISSING_COL) <= hot_rows)
-    # The remaining rows meet the (unbounded, so never broadcast on purpose)
-    # means table by shuffle.
-    filled = need.join(cold_means.select(*keys, MEAN_COL), list(keys), "left").select(
-        *columns, fill(F.col(MEAN_COL)).alias(output)
+    parts = F.filter(
+        F.sequence(F.lit(0), F.lit(PARTS - 1)), lambda part: F.call_function("getbit", F.col(PARTS_COL), part) == 1
     )
-    parts.append(filled)
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    repeated = means.where(F.col(MISSING_COL) > 0).select(*keys, MEAN_COL, F.explode(parts).alias("_part"))
+    need = df.where(missing).withColumn("_part", _part(spread))
+    filled = need.join(repeated, [*keys, "_part"], "left").select(*columns, fill(F.col(MEAN_COL)).alias(output))
+    return have.unionByName(filled)

@@ -14,11 +14,11 @@ never imputed and are ignored by the mean.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from claimlens.functions import decimal_or_null, first_integer, full_name, plain_decimal_text
-from claimlens.operators.impute import DEFAULT_HOT_ROWS, group_means, impute_group_mean
+from claimlens.operators.impute import group_means, impute_group_mean
 
 NUMERIC = "numeric"
 TEXT = "text"
@@ -53,7 +53,10 @@ FACT_RENAMES = {
 
 REQUIRED_FIELDS = ["npi", "drug_name"]
 
-_RAW_COUNT = "_raw_trx_cnt"
+RAW_COUNT = "_raw_trx_cnt"
+
+# Columns that vary among one prescriber's rows; they spread a large prescriber over tasks.
+_SPREAD = ["drug_name", "total_drug_cost"]
 
 
 def clean_cities(city_dim: DataFrame) -> DataFrame:
@@ -82,12 +85,14 @@ def _as_text(presc_raw: DataFrame) -> DataFrame:
     return presc_raw.select(*[F.col(name).cast("string").alias(name) for name in presc_raw.columns])
 
 
-def _kept_rows(presc_raw: DataFrame, country: str) -> DataFrame:
+def kept_rows(presc_raw: DataFrame, country: str = DEFAULT_COUNTRY) -> DataFrame:
+    """The cleaned rows before missing claim counts are filled: all columns but
+    ``trx_cnt``, and the raw count's text. Enough for whatever uses no claims."""
     presc_raw = _as_text(presc_raw)
     return presc_raw.where(complete_facts(presc_raw)).select(
         *[F.col(raw).alias(clean) for raw, clean in FACT_RENAMES.items()],
         first_integer("years_of_exp").alias("years_of_exp"),
-        F.col("total_claim_count").alias(_RAW_COUNT),
+        F.col("total_claim_count").alias(RAW_COUNT),
         F.lit(country).alias("country_name"),
         full_name("nppes_provider_first_name", "nppes_provider_last_org_name").alias("presc_fullname"),
     )
@@ -95,24 +100,14 @@ def _kept_rows(presc_raw: DataFrame, country: str) -> DataFrame:
 
 def prescriber_claim_means(presc_raw: DataFrame) -> DataFrame:
     """Per prescriber id of the kept rows: the mean readable claim count
-    (``_group_mean``) and the number of rows whose count is missing
-    (``_missing_rows``). Small next to the facts (one row per prescriber), so
-    a job may checkpoint it once and share it between reports."""
-    presc_raw = _as_text(presc_raw)
-    kept = presc_raw.where(complete_facts(presc_raw)).select(
-        F.col("npi").alias("presc_id"),
-        decimal_or_null("total_claim_count").alias("_value"),
-        F.col("total_claim_count").isNull().alias("_missing"),
-    )
-    return group_means(kept, ["presc_id"], F.col("_value"), F.col("_missing"))
+    (``_group_mean``), the number of rows whose count is missing
+    (``_missing_rows``) and how they spread (``_missing_parts``)."""
+    raw = F.col(RAW_COUNT)
+    return group_means(kept_rows(presc_raw), ["presc_id"], decimal_or_null(raw), raw.isNull(), _SPREAD)
 
 
 def clean_prescriptions(
-    presc_raw: DataFrame,
-    mode: str = NUMERIC,
-    country: str = DEFAULT_COUNTRY,
-    means: DataFrame | None = None,
-    hot_rows: int = DEFAULT_HOT_ROWS,
+    presc_raw: DataFrame, mode: str = NUMERIC, country: str = DEFAULT_COUNTRY, means: DataFrame | None = None
 ) -> DataFrame:
     """Renames, adds the country, parses experience, merges names, drops rows
     lacking an id or drug, then imputes NULL claim counts by prescriber mean.
@@ -121,28 +116,49 @@ def clean_prescriptions(
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    kept = _kept_rows(presc_raw, country)
-    raw = F.col(_RAW_COUNT)
-    if means is None:
-        means = prescriber_claim_means(presc_raw)
+    raw = F.col(RAW_COUNT)
     if mode == NUMERIC:
         present, fill = decimal_or_null(raw), (lambda mean: mean)
     else:
         present, fill = raw, plain_decimal_text
     imputed = impute_group_mean(
-        kept,
+        kept_rows(presc_raw, country),
+        prescriber_claim_means(presc_raw) if means is None else means,
         keys=["presc_id"],
-        value=decimal_or_null(raw),
         missing=raw.isNull(),
+        spread=_SPREAD,
         output="trx_cnt",
         present=present,
         fill=fill,
-        means=means,
-        hot_rows=hot_rows,
     )
     return imputed.select(*FACT_COLUMNS)
 
 
+def prescriber_totals(presc_raw: DataFrame, *keys: str | Column) -> DataFrame:
+    """One row per combination of ``keys`` (columns of the kept rows) and
+    prescriber: ``presc_fullname``, ``fact_rows``, ``claims`` and ``drug_cost``.
+
+    ``claims`` equals the sum of the cleaned claim counts, but no row is filled
+    one by one: the rows are added up first, and a missing count adds the
+    prescriber's mean, taken over these few totals. So the raw rows are read
+    once and a prescriber with very many rows is added up where they lie."""
+    raw = F.col(RAW_COUNT)
+    value = decimal_or_null(raw)
+    totals = kept_rows(presc_raw).groupBy(*keys, "presc_id").agg(
+        F.max("presc_fullname").alias("presc_fullname"),
+        F.count(F.lit(1)).alias("fact_rows"),
+        F.sum(decimal_or_null("total_drug_cost")).alias("drug_cost"),
+        F.sum(value).alias("_readable"),
+        F.count(value).alias("_readable_rows"),
+        F.count(F.when(raw.isNull(), 1)).alias("_missing_rows"),
+    )
+    prescriber = Window.partitionBy("presc_id")
+    mean = F.try_divide(F.sum("_readable").over(prescriber), F.sum("_readable_rows").over(prescriber))
+    filled = F.when(F.col("_missing_rows") > 0, mean * F.col("_missing_rows"))
+    claims = F.coalesce(F.col("_readable") + filled, F.col("_readable"), filled)
+    return totals.withColumn("claims", claims).drop("_readable", "_readable_rows", "_missing_rows")
+
+
 def claim_value(facts: DataFrame) -> Column:
     """The cleaned claim count as a number, in either mode."""
     dtype = dict(facts.dtypes)["trx_cnt"]

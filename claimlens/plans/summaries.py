@@ -1,45 +1,38 @@
 """Grouped summaries of the cleaned prescriptions.
 
-Each is one grouped aggregation: sums and counts combine partially on the map
-side, and an exact distinct count is planned by Spark as a two-level
-aggregation (group and prescriber first, then group), so a hot group never
-gathers its raw rows in one task.
+Sums and exact prescriber counts are taken in two steps, per group and prescriber
+first and then per group, so a hot group never gathers its raw rows in one task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from claimlens.functions import decimal_or_null
 from claimlens.plans.cleaning import CLEAN_PRESCRIPTIONS_SQL as _CLEAN
-from claimlens.plans.cleaning import DECIMAL_SQL, claim_value
+from claimlens.plans.cleaning import DECIMAL_SQL, claim_value, prescriber_totals
 
 
-def _summary(facts: DataFrame, keys: Sequence[str], with_cost: bool) -> DataFrame:
-    aggs: list[Column] = [
-        F.count(F.lit(1)).alias("fact_rows"),
-        F.count_distinct("presc_id").alias("prescribers"),
-        F.sum(claim_value(facts)).alias("total_claims"),
-    ]
-    if with_cost:
-        aggs.append(F.sum(decimal_or_null("total_drug_cost")).alias("total_drug_cost"))
-    return facts.groupBy(*keys).agg(*aggs)
+def _summary(presc_raw: DataFrame, key: str) -> DataFrame:
+    return prescriber_totals(presc_raw, key).groupBy(key).agg(
+        F.sum("fact_rows").alias("fact_rows"),
+        F.count("presc_id").alias("prescribers"),
+        F.sum("claims").alias("total_claims"),
+        F.sum("drug_cost").alias("total_drug_cost"),
+    )
 
 
-def state_claims_summary(facts: DataFrame) -> DataFrame:
+def state_claims_summary(presc_raw: DataFrame) -> DataFrame:
     """Per presc_state value (exact, NULL a value): rows, distinct prescribers,
     total claims and total readable drug cost."""
-    return _summary(facts, ["presc_state"], True).select(
-        "presc_state", "fact_rows", "prescribers", "total_claims", "total_drug_cost"
-    )
+    return _summary(presc_raw, "presc_state")
 
 
-def specialty_claims_summary(facts: DataFrame) -> DataFrame:
+def specialty_claims_summary(presc_raw: DataFrame) -> DataFrame:
     """Per specialty: distinct prescribers, rows, total claims and claims per prescriber."""
-    return _summary(facts, ["presc_spclt"], False).select(
+    return _summary(presc_raw, "presc_spclt").select(
         "presc_spclt",
         "prescribers",
         "fact_rows",
@@ -48,10 +41,10 @@ def specialty_claims_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def drug_cost_summary(facts: DataFrame) -> DataFrame:
+def drug_cost_summary(presc_raw: DataFrame) -> DataFrame:
     """Per drug: distinct prescribers, total claims, total readable cost and
     cost per claim (NULL when either total is NULL or claims are 0)."""
-    s = _summary(facts, ["drug_name"], True)
+    s = _summary(presc_raw, "drug_name")
     per_claim = F.when(F.col("total_claims") != 0, F.col("total_drug_cost") / F.col("total_claims"))
     return s.select("drug_name", "prescribers", "total_claims", "total_drug_cost", per_claim.alias("cost_per_claim"))
 

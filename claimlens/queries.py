@@ -69,22 +69,22 @@ def clean_prescriptions_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def city_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per dimension city with prescriptions: names, population, zips, claims, prescribers."""
-    return cities.city_report(clean_cities(spark, data_dir), _clean(spark, data_dir))
+    return cities.city_report(clean_cities(spark, data_dir), tables.presc_raw(spark, data_dir))
 
 
 def city_report_normalized_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """City report joined on case- and space-insensitive keys."""
-    return cities.city_report_normalized_keys(clean_cities(spark, data_dir), _clean(spark, data_dir))
+    return cities.city_report_normalized_keys(clean_cities(spark, data_dir), tables.presc_raw(spark, data_dir))
 
 
 def unmatched_fact_cities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescriber (state, city) pairs that match no dimension city."""
-    return cities.unmatched_fact_cities(tables.city_dim(spark, data_dir), _clean(spark, data_dir))
+    return cities.unmatched_fact_cities(tables.city_dim(spark, data_dir), tables.presc_raw(spark, data_dir))
 
 
 def county_claims_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city report rolled up to counties."""
-    return cities.county_claims_report(tables.city_dim(spark, data_dir), _clean(spark, data_dir))
+    return cities.county_claims_report(tables.city_dim(spark, data_dir), tables.presc_raw(spark, data_dir))
 
 
 def city_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,47 +94,47 @@ def city_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_prescribers_per_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct prescribers per prescriber state and city."""
-    return cities.approx_distinct_prescribers_per_city(_clean(spark, data_dir))
+    return cities.approx_distinct_prescribers_per_city(tables.presc_raw(spark, data_dir))
 
 
 def top_prescribers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five dense ranks of claim count per state, numeric order."""
-    return prescribers.top_prescribers(_clean(spark, data_dir))
+    return prescribers.top_prescribers(tables.presc_raw(spark, data_dir))
 
 
 def top_prescribers_text_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five dense ranks of claim count per state, text order."""
-    return prescribers.top_prescribers(_clean(spark, data_dir, cleaning.TEXT))
+    return prescribers.top_prescribers(tables.presc_raw(spark, data_dir), cleaning.TEXT)
 
 
 def top_prescribers_by_total_claims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five prescribers per state by total claims, one row each."""
-    return prescribers.top_prescribers_by_total_claims(_clean(spark, data_dir))
+    return prescribers.top_prescribers_by_total_claims(tables.presc_raw(spark, data_dir))
 
 
 def top_prescribers_by_specialty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five prescribers per specialty by total claims, one row each."""
-    return prescribers.top_prescribers_by_specialty(_clean(spark, data_dir))
+    return prescribers.top_prescribers_by_specialty(tables.presc_raw(spark, data_dir))
 
 
 def top_drugs_per_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Top five drugs per state by total claims."""
-    return prescribers.top_drugs_per_state(_clean(spark, data_dir))
+    return prescribers.top_drugs_per_state(tables.presc_raw(spark, data_dir))
 
 
 def state_claims_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, prescribers, claims and cost per prescriber state."""
-    return summaries.state_claims_summary(_clean(spark, data_dir))
+    return summaries.state_claims_summary(tables.presc_raw(spark, data_dir))
 
 
 def specialty_claims_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribers, rows, claims and claims per prescriber per specialty."""
-    return summaries.specialty_claims_summary(_clean(spark, data_dir))
+    return summaries.specialty_claims_summary(tables.presc_raw(spark, data_dir))
 
 
 def drug_cost_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prescribers, claims, cost and cost per claim per drug."""
-    return summaries.drug_cost_summary(_clean(spark, data_dir))
+    return summaries.drug_cost_summary(tables.presc_raw(spark, data_dir))
 
 
 def approx_claim_count_quantiles_by_state(spark: SparkSession, data_dir: str) -> DataFrame:

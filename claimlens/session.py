@@ -58,6 +58,14 @@ def can_checkpoint(spark: SparkSession) -> bool:
     return False
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and read back from the shared checkpoint folder,
+    which cuts its lineage: a lost executor's part is read again, not recomputed."""
+    if not can_checkpoint(df.sparkSession):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that the driver and all executors share")
+    return df.checkpoint()
+
+
 def check_session(spark: SparkSession) -> DataFrame:
     """Proves the session can run a query: one trivial query, run eagerly.
 

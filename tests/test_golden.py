@@ -91,19 +91,16 @@ def ansi(spark, request):
     spark.conf.set("spark.sql.ansi.enabled", before)
 
 
-@pytest.mark.parametrize("mode", cleaning.MODES)
-def test_city_report(spark, ansi, mode):
+def test_city_report(spark, ansi):
     city, raw = _inputs(spark)
-    facts = cleaning.clean_prescriptions(raw, mode=mode)
-    got = {tuple(r) for r in cities.city_report(cleaning.clean_cities(city), facts).collect()}
+    got = {tuple(r) for r in cities.city_report(cleaning.clean_cities(city), raw).collect()}
     assert got == EXPECTED_CITY_REPORT
 
 
 def _top_by_state(spark, mode):
     city, raw = _inputs(spark)
-    facts = cleaning.clean_prescriptions(raw, mode=mode)
     out: dict[str | None, Counter] = {}
-    for r in prescribers.top_prescribers(facts).collect():
+    for r in prescribers.top_prescribers(raw, mode).collect():
         out.setdefault(r.presc_state, Counter())[(r.presc_id, r.trx_cnt, r.total_day_supply)] += 1
     return out
 
@@ -168,12 +165,44 @@ def test_text_mode_keeps_original_schema(spark):
     assert nullable["country_name"] is False and nullable["presc_fullname"] is False
 
 
+def _many_rows(spark, n, claims):
+    """``n`` made-up rows of one prescriber in state AA, whose claim count is the SQL text ``claims``."""
+    values = {
+        "npi": "'1'",
+        "nppes_provider_state": "'AA'",
+        "nppes_provider_city": "'ASHFORD'",
+        "drug_name": "concat('d', id % 7)",
+        "total_claim_count": claims,
+        "total_drug_cost": "string(id % 100)",
+        "years_of_exp": "'30'",
+        "line_no": "id",
+    }
+    return spark.range(n).selectExpr(*[f"CAST({values.get(c, 'NULL')} AS STRING) AS {c}" for c in PRESC_COLUMNS])
+
+
 @pytest.mark.parametrize("mode", cleaning.MODES)
-def test_hot_prescriber_split_gives_same_rows(spark, mode):
-    # With a threshold of one missing row, prescriber 1 (one missing count) is
-    # filled through the broadcast path; the result must not change.
-    city, raw = _inputs(spark)
-    plain = cleaning.clean_prescriptions(raw, mode=mode).collect()
-    split = cleaning.clean_prescriptions(raw, mode=mode, hot_rows=0).collect()
-    key = lambda r: r.total_day_supply
-    assert sorted(plain, key=key) == sorted(split, key=key)
+def test_large_prescriber_is_filled_in_every_part(spark, mode):
+    # 10 of 5,000 rows hold a count, half of them 20 and half 30; the others get 25.
+    raw = _many_rows(spark, 5000, "CASE WHEN id < 5 THEN '20' WHEN id < 10 THEN '30' END")
+    got = Counter(float(r.trx_cnt) for r in cleaning.clean_prescriptions(raw, mode=mode).collect())
+    assert got == Counter({25.0: 4990, 20.0: 5, 30.0: 5})
+
+
+def test_prescriber_totals_fill_from_all_of_a_prescribers_rows(spark, ansi):
+    raw = _inputs(spark)[1]
+    got = {(r.drug_name, r.presc_id): (r.fact_rows, r.claims) for r in cleaning.prescriber_totals(raw, "drug_name").collect()}
+    assert got[("d3", "1")] == (1, 54.5)  # the mean of 100 and 9, which stand on other drugs
+    assert got[("d3", "2")] == (1, None)  # a malformed count is neither read nor filled
+    assert got[("d1", "5")] == (1, None)  # no readable count to take a mean of
+
+
+def test_top_prescribers_keeps_thousands_of_ties(spark):
+    # Six distinct counts; the largest is shared by 3,000 rows and the sixth drops out.
+    raw = _many_rows(spark, 3005, "CASE WHEN id < 3000 THEN '90' ELSE string(id - 2990) END")
+    got = Counter(r.trx_cnt for r in prescribers.top_prescribers(raw).collect())
+    assert got == Counter({90.0: 3000, 14.0: 1, 13.0: 1, 12.0: 1, 11.0: 1})
+
+
+def test_top_prescribers_keeps_tied_missing_counts(spark):
+    raw = _many_rows(spark, 500, "CASE WHEN id < 2 THEN 'x' ELSE '*' END")
+    assert [r.trx_cnt for r in prescribers.top_prescribers(raw).collect()] == [None] * 500

@@ -1,14 +1,16 @@
-"""Physical plan shapes that matter at scale: no Python evaluation, the
-rank limit before the shuffle, filters and pruning at the scan."""
+"""Physical plan shapes that matter at scale: no Python evaluation, one scan per
+report, the rank limit before the shuffle, filters and pruning at the scan."""
 
 from __future__ import annotations
 
 import contextlib
 import io
+import re
 
 import pytest
 
-from claimlens import queries
+from claimlens import queries, tables
+from claimlens.plans import cleaning
 
 
 def _plan(df) -> str:
@@ -36,11 +38,52 @@ def test_no_python_evaluation(spark, sf001, name):
     assert "Python" not in plan and "ArrowEval" not in plan
 
 
+@pytest.mark.parametrize(
+    "name",
+    [
+        "city_report",
+        "city_report_normalized_keys",
+        "county_claims_report",
+        "unmatched_fact_cities",
+        "approx_distinct_prescribers_per_city",
+        "state_claims_summary",
+        "specialty_claims_summary",
+        "drug_cost_summary",
+        "top_drugs_per_state",
+        "top_prescribers_by_total_claims",
+        "top_prescribers_by_specialty",
+    ],
+)
+def test_reports_read_the_prescriptions_once(spark, sf001, name):
+    plan = _plan(getattr(queries, name)(spark, sf001))
+    assert len(re.findall(r"FileScan.*presc_raw", plan)) == 1
+
+
+def test_reports_without_claims_compute_no_means(spark, sf001):
+    for name in ("unmatched_fact_cities", "approx_distinct_prescribers_per_city"):
+        assert "total_claim_count" not in _plan(getattr(queries, name)(spark, sf001))
+
+
+def test_cleaning_starts_no_job(spark, sf001):
+    raw = tables.presc_raw(spark, sf001)
+    spark.sparkContext.setJobGroup("cleaning", "plans only")
+    cleaning.clean_prescriptions(raw)
+    cleaning.prescriber_totals(raw, "presc_state")
+    started = spark.sparkContext.statusTracker().getJobIdsForGroup("cleaning")
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert not started
+
+
 def test_rank_limit_runs_before_the_shuffle(spark, sf001):
-    text = _plan(queries.top_prescribers(spark, sf001))
+    text = _plan(queries.top_prescribers_by_total_claims(spark, sf001))
     assert "WindowGroupLimit" in text and "Partial" in text
 
 
+def test_ranked_rows_are_not_moved_by_state(spark, sf001):
+    text = _plan(queries.top_prescribers(spark, sf001))
+    assert not re.search(r"Exchange hashpartitioning\((presc|nppes_provider)_state", text)
+
+
 def test_scan_reads_only_needed_columns(spark, sf001):
     text = _plan(queries.city_report(spark, sf001))
     assert "specialty_description" not in text

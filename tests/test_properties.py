@@ -21,10 +21,10 @@ def _bag(df):
 
 @pytest.mark.parametrize("mode", cleaning.MODES)
 def test_top_k_is_monotone(spark, odd, mode):
-    facts = cleaning.clean_prescriptions(tables.presc_raw(spark, odd), mode=mode)
+    raw = tables.presc_raw(spark, odd)
     previous = None
     for k in (1, 2, 5, 6):
-        current = prescribers.top_prescribers(facts, k=k)
+        current = prescribers.top_prescribers(raw, mode, k=k)
         if previous is not None:
             assert previous.exceptAll(current).count() == 0
         previous = current
@@ -35,8 +35,8 @@ def test_results_ignore_input_partitioning(spark, odd):
     city = cleaning.clean_cities(tables.city_dim(spark, odd))
     shuffled = raw.repartition(7, F.rand(seed=3))
     for build in (
-        lambda r: cities.city_report(city, cleaning.clean_prescriptions(r)),
-        lambda r: prescribers.top_prescribers(cleaning.clean_prescriptions(r, mode=cleaning.TEXT)),
+        lambda r: cities.city_report(city, r),
+        lambda r: prescribers.top_prescribers(r, cleaning.TEXT),
     ):
         assert _bag(build(raw)) == _bag(build(shuffled))
 
