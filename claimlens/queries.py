@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from claimlens import tables
 from claimlens.operators.audit import row_counts
-from claimlens.plans import cities, cleaning, history, landing, prescribers, quality, reports_job, summaries
-from claimlens.session import check_session, work_dir
+from claimlens.plans import cities, cleaning, current_versions, history, landing, prescribers, quality, reports_job, summaries
+from claimlens.session import check_session, fresh_dir, work_dir
 from claimlens.sinks.files import write_overwrite
 from claimlens.sources import csv_lines, staging
 
@@ -157,10 +157,10 @@ def duplicate_fact_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def current_fact_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current version of each prescription line, written as the current table."""
-    path = work_dir(spark, "current", _source_tag(data_dir), "fact_versions")
-    write_overwrite(history.current_fact_versions(tables.presc_raw(spark, data_dir)), path)
-    return spark.read.parquet(path)
+    """The landed lines merged into a new table of current versions, one row per prescription line."""
+    path = fresh_dir(spark, "current", _source_tag(data_dir), "fact_versions")
+    current_versions.merge_versions(tables.presc_raw(spark, data_dir), path, 0)
+    return current_versions.read_versions(spark, path)
 
 
 def revision_diffs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from claimlens.operators.latest import latest_per_key
 
@@ -25,19 +24,9 @@ def batch_path(root: str, batch_id: int) -> str:
     return f"{root.rstrip('/')}/{BATCH_COL}={int(batch_id)}"
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Writes one batch's changed rows, replacing any earlier attempt of it.
-
-    With ``partition_by``, rows are first rebalanced by those columns
-    (adaptive execution sizes the partitions, splitting a large group and
-    merging small ones), so each folder gets a few right-sized files rather
-    than one small file per shuffle partition."""
-    if partition_by:
-        df = df.hint("rebalance", *partition_by)
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(batch_path(root, batch_id))
+def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+    """Writes one batch's changed rows, replacing any earlier attempt of it."""
+    df.write.mode("overwrite").parquet(batch_path(root, batch_id))
 
 
 def read_log(spark: SparkSession, root: str, schema: str | None = None) -> DataFrame:
@@ -53,14 +42,6 @@ def resolve_latest(log: DataFrame, keys: Sequence[str], columns: Sequence[str])
     return latest_per_key(log, keys, [BATCH_COL], columns=list(columns))
 
 
-def resolve_latest_partitions(log: DataFrame, partition_keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """For batches that each rewrite whole groups: every row of the latest
-    batch that wrote each ``partition_keys`` group."""
-    latest = log.groupBy(*partition_keys).agg(F.max(BATCH_COL).alias("_latest_batch"))
-    cond = [log[k].eqNullSafe(latest[k]) for k in partition_keys] + [log[BATCH_COL] == latest["_latest_batch"]]
-    return log.join(latest, cond, "left_semi").select(*columns)
-
-
 def compact(spark: SparkSession, root: str, keys: Sequence[str], columns: Sequence[str], destination: str) -> None:
     """Writes the resolved table as a single snapshot at ``destination``."""
     resolve_latest(read_log(spark, root), keys, columns).write.mode("overwrite").parquet(destination)

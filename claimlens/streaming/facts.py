@@ -8,18 +8,16 @@ checkpoint, so stops and restarts neither skip nor repeat input.
 
 * ``start_landing``: appends every line to a Parquet table. The file sink
   commits each batch in its metadata log, so a batch is visible once.
-* ``start_current_versions``: keeps the current version per (npi, drug_name,
-  claim_month) in Spark's state store (an aggregation with map-side partial
-  aggregation, so a hot prescriber costs no more than others) and merges each
-  batch's changed keys into a keyed change log.
+* ``start_current_versions``: merges each batch into a table of current rows per
+  (npi, drug_name, claim_month), rewriting only the months it touches. The table
+  itself is the state, so none is kept beside it.
 * ``start_city_totals``: running lines, distinct prescribers and claims per
   (state, city). Distinct prescribers are counted exactly by streaming
   deduplication of (state, city, npi): the first arrival of each triple adds
   one, later arrivals nothing.
 * ``start_monthly_totals``: monthly totals over current versions. A revision
-  must retract the version it replaces, so each batch recomputes the months it
-  touched from the current-version log (months are few and fixed), and writes
-  those months' totals whole.
+  takes back the version it replaces, so the months that a batch touched are
+  added up anew from their merged rows and replaced whole.
 """
 
 from __future__ import annotations
@@ -30,15 +28,17 @@ from pyspark.sql.streaming import StreamingQuery
 
 from claimlens.functions import decimal_or_null
 from claimlens.plans.cleaning import complete_facts
-from claimlens.plans.history import VERSION_KEY, VERSION_ORDER, monthly_claims_by_state
+from claimlens.plans.current_versions import merge_versions, replace_months
+from claimlens.plans.history import monthly_claims_by_state
 from claimlens.streaming import changelog
 from claimlens.tables import PRESC_COLUMNS, PRESC_SCHEMA
 
-CURRENT_COLUMNS = [*PRESC_COLUMNS, "versions"]
 CITY_KEY = ["nppes_provider_state", "nppes_provider_city"]
 CITY_TOTAL_COLUMNS = [*CITY_KEY, "lines", "prescribers", "total_claims"]
-MONTH_KEY = ["claim_month", "nppes_provider_state"]
-MONTH_TOTAL_COLUMNS = [*MONTH_KEY, "lines", "prescribers", "total_claims"]
+MONTH_TOTAL_COLUMNS = ["claim_month", "nppes_provider_state", "lines", "prescribers", "total_claims"]
+MONTH_TOTAL_SCHEMA = (
+    "claim_month STRING, nppes_provider_state STRING, lines BIGINT, prescribers BIGINT, total_claims DOUBLE"
+)
 
 
 def fact_line_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -61,36 +61,13 @@ def start_landing(stream: DataFrame, target: str, checkpoint: str, available_now
     return _run(writer, checkpoint, available_now)
 
 
-def current_version_updates(stream: DataFrame) -> DataFrame:
-    """Streaming aggregation: for each key changed by a batch, its current row
-    and number of versions so far."""
-    complete = stream.where(complete_facts(stream))
-    rest = [c for c in PRESC_COLUMNS if c not in VERSION_ORDER]
-    grouped = complete.groupBy(*VERSION_KEY).agg(
-        F.max(F.struct(*VERSION_ORDER, *rest)).alias("_latest"), F.count(F.lit(1)).alias("versions")
-    )
-    return grouped.select(*[F.col(f"_latest.{c}").alias(c) for c in PRESC_COLUMNS], "versions")
-
-
-def merge_current_batch(batch: DataFrame, batch_id: int, target: str) -> None:
-    """Merges one batch of changed keys into the current-version log."""
-    changelog.write_batch(batch, target, batch_id, partition_by=["claim_month"])
-
-
-def read_current_versions(spark: SparkSession, target: str) -> DataFrame:
-    """The current-version table: latest logged row per key."""
-    log = changelog.read_log(spark, target)
-    return changelog.resolve_latest(log, VERSION_KEY, CURRENT_COLUMNS)
-
-
 def start_current_versions(stream: DataFrame, target: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Keeps the current version of each prescription line up to date at ``target``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_current_batch(batch, batch_id, target)
+        merge_versions(batch, target, batch_id)
 
-    writer = current_version_updates(stream).writeStream.outputMode("update").foreachBatch(sink)
-    return _run(writer, checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def city_total_updates(stream: DataFrame) -> DataFrame:
@@ -132,37 +109,24 @@ def read_city_totals(spark: SparkSession, target: str) -> DataFrame:
     return changelog.resolve_latest(changelog.read_log(spark, target), CITY_KEY, CITY_TOTAL_COLUMNS)
 
 
-def merge_monthly_batch(spark: SparkSession, batch: DataFrame, batch_id: int, current_target: str, totals_target: str) -> None:
-    """Merges a batch of changed keys into the current-version log, then
-    rewrites the totals of every claim month the batch touched."""
-    batch.persist()
-    try:
-        merge_current_batch(batch, batch_id, current_target)
-        # Months are few and fixed, so their list is small on the driver.
-        months = [r.claim_month for r in batch.select("claim_month").distinct().collect()]
-        if not months:
-            return
-        current = read_current_versions(spark, current_target).where(F.col("claim_month").isin(months))
-        totals = monthly_claims_by_state(current)
-        changelog.write_batch(totals.select(*MONTH_TOTAL_COLUMNS), totals_target, batch_id)
-    finally:
-        batch.unpersist()
+def merge_monthly_batch(batch: DataFrame, batch_id: int, current_target: str, totals_target: str) -> None:
+    """Merges a batch into the current versions and replaces the totals of every month it touched."""
+    touched = merge_versions(batch, current_target, batch_id)
+    if touched is not None:
+        replace_months(monthly_claims_by_state(touched), totals_target)
 
 
 def start_monthly_totals(
     stream: DataFrame, current_target: str, totals_target: str, checkpoint: str, available_now: bool = True
 ) -> StreamingQuery:
     """Keeps monthly claim totals per state over current versions at ``totals_target``."""
-    spark = stream.sparkSession
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_monthly_batch(spark, batch, batch_id, current_target, totals_target)
+        merge_monthly_batch(batch, batch_id, current_target, totals_target)
 
-    writer = current_version_updates(stream).writeStream.outputMode("update").foreachBatch(sink)
-    return _run(writer, checkpoint, available_now)
+    return _run(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
 
 def read_monthly_totals(spark: SparkSession, totals_target: str) -> DataFrame:
-    """The latest totals of each month (each batch writes its months whole)."""
-    log = changelog.read_log(spark, totals_target)
-    return changelog.resolve_latest_partitions(log, ["claim_month"], MONTH_TOTAL_COLUMNS)
+    """The totals of each month and state."""
+    return spark.read.schema(MONTH_TOTAL_SCHEMA).parquet(totals_target).select(*MONTH_TOTAL_COLUMNS)

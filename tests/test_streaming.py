@@ -7,9 +7,10 @@ import tempfile
 from datetime import datetime, timedelta
 from pathlib import Path
 
+import pytest
 from pyspark.sql import functions as F
 
-from claimlens.plans import history
+from claimlens.plans import current_versions, history
 from claimlens.streaming import facts
 from claimlens.tables import PRESC_COLUMNS, PRESC_SCHEMA
 
@@ -82,17 +83,56 @@ def test_landing_appends_each_line_once(spark):
 
 def test_current_versions_match_batch(spark):
     base = _run_rounds(spark, lambda s, b: facts.start_current_versions(s, str(b / "current"), str(b / "ckpt")))
-    got = facts.read_current_versions(spark, str(base / "current"))
-    _same(got, history.current_fact_versions(_all_rows(spark)))
-    # Replaying the last batch (as after a crash before its commit, when Spark
-    # hands the same rows to the sink again) changes nothing.
-    last = max(
-        int(p.name.split("=")[1]) for p in (base / "current").glob("batch_id=*") if any(p.glob("claim_month=*"))
-    )
-    original = spark.read.parquet(str(base / "current" / f"batch_id={last}"))
-    replay = spark.createDataFrame(original.collect(), original.schema).select(*facts.CURRENT_COLUMNS)
-    facts.merge_current_batch(replay, last, str(base / "current"))
-    _same(facts.read_current_versions(spark, str(base / "current")), history.current_fact_versions(_all_rows(spark)))
+    expected = history.current_fact_versions(_all_rows(spark))
+    target = str(base / "current")
+    _same(current_versions.read_versions(spark, target), expected)
+    # A plain read gives one row per key too: nothing superseded is left behind.
+    assert spark.read.parquet(target).count() == expected.count()
+
+
+def test_merge_run_again_counts_once(spark):
+    target = str(_fresh() / "current")
+    first, second, third = (spark.createDataFrame(rows, PRESC_SCHEMA) for rows in ROUNDS)
+    current_versions.merge_versions(first, target, 0)
+    current_versions.merge_versions(second, target, 1)
+    # As after a crash before the stream noted the batch as done, it comes again.
+    current_versions.merge_versions(second, target, 1)
+    _same(current_versions.read_versions(spark, target), history.current_fact_versions(first.union(second)))
+    current_versions.merge_versions(third, target, 2)
+    _same(current_versions.read_versions(spark, target), history.current_fact_versions(_all_rows(spark)))
+
+
+def test_merge_resumes_after_its_months_were_staged(spark, monkeypatch):
+    target = str(_fresh() / "current")
+    first, second, _ = (spark.createDataFrame(rows, PRESC_SCHEMA) for rows in ROUNDS)
+    current_versions.merge_versions(first, target, 0)
+
+    def fail(*_):
+        raise OSError("made-up failure before the months are replaced")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(current_versions, "replace_months", fail)
+        with pytest.raises(OSError, match="made-up"):
+            current_versions.merge_versions(second, target, 1)
+    _same(current_versions.read_versions(spark, target), history.current_fact_versions(first))
+    current_versions.merge_versions(second, target, 1)
+    _same(current_versions.read_versions(spark, target), history.current_fact_versions(first.union(second)))
+
+
+def test_merge_touches_only_its_months(spark):
+    base = _fresh()
+    target = str(base / "current")
+    current_versions.merge_versions(spark.createDataFrame(ROUNDS[0] + ROUNDS[1], PRESC_SCHEMA), target, 0)
+    before = sorted(p.name for p in (base / "current" / "claim_month=2023-02").glob("*.parquet"))
+    missing_month = [
+        _line("4", "a", month, "CA", "X", "1", "f9.csv", n, 200 + n) for n, month in enumerate(["2023-01", None, "", None])
+    ]
+    for number, row in enumerate(missing_month, 1):
+        current_versions.merge_versions(spark.createDataFrame([row], PRESC_SCHEMA), target, number)
+    assert before == sorted(p.name for p in (base / "current" / "claim_month=2023-02").glob("*.parquet"))
+    got = current_versions.read_versions(spark, target).where("npi = '4'")
+    assert sorted((r.claim_month or "", r.versions) for r in got.collect()) == [("", 3), ("2023-01", 1)]
+    assert current_versions.merge_versions(spark.createDataFrame([], PRESC_SCHEMA), target, 9) is None
 
 
 def test_city_totals_match_batch(spark):
@@ -124,7 +164,7 @@ def test_monthly_totals_follow_revisions(spark):
 def test_compacted_log_reads_the_same(spark):
     from claimlens.streaming import changelog
 
-    base = _run_rounds(spark, lambda s, b: facts.start_current_versions(s, str(b / "current"), str(b / "ckpt")))
+    base = _run_rounds(spark, lambda s, b: facts.start_city_totals(s, str(b / "totals"), str(b / "ckpt")))
     snapshot = str(base / "snapshot")
-    changelog.compact(spark, str(base / "current"), history.VERSION_KEY, facts.CURRENT_COLUMNS, snapshot)
-    _same(spark.read.parquet(snapshot).select(*facts.CURRENT_COLUMNS), facts.read_current_versions(spark, str(base / "current")))
+    changelog.compact(spark, str(base / "totals"), facts.CITY_KEY, facts.CITY_TOTAL_COLUMNS, snapshot)
+    _same(spark.read.parquet(snapshot), facts.read_city_totals(spark, str(base / "totals")))
