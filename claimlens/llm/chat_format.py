@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 SECTION = 16
 LEARNT_ROLES = ("assistant",)
 # Stands in for a turn's text to see where the template puts it; digits survive changes of letter case.
-PROBE = "probe"
+PROBE = "1029384756"
 
 Template = Callable[[list[dict[str, str]]], str]
 
