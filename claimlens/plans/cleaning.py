@@ -14,6 +14,8 @@ never imputed and are ignored by the mean.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -106,6 +108,14 @@ def prescriber_claim_means(presc_raw: DataFrame) -> DataFrame:
     return group_means(kept_rows(presc_raw), ["presc_id"], decimal_or_null(raw), raw.isNull(), _SPREAD)
 
 
+def claim_count_values(mode: str) -> tuple[Column, Callable[[Column], Column]]:
+    """How a mode writes a claim count that is there, and a mean that fills a missing one."""
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
+    raw = F.col(RAW_COUNT)
+    return (decimal_or_null(raw), lambda mean: mean) if mode == NUMERIC else (raw, plain_decimal_text)
+
+
 def clean_prescriptions(
     presc_raw: DataFrame, mode: str = NUMERIC, country: str = DEFAULT_COUNTRY, means: DataFrame | None = None
 ) -> DataFrame:
@@ -114,18 +124,12 @@ def clean_prescriptions(
 
     ``means`` may pass a precomputed ``prescriber_claim_means(presc_raw)``.
     """
-    if mode not in MODES:
-        raise ValueError(f"mode must be one of {MODES}, got {mode!r}")
-    raw = F.col(RAW_COUNT)
-    if mode == NUMERIC:
-        present, fill = decimal_or_null(raw), (lambda mean: mean)
-    else:
-        present, fill = raw, plain_decimal_text
+    present, fill = claim_count_values(mode)
     imputed = impute_group_mean(
         kept_rows(presc_raw, country),
         prescriber_claim_means(presc_raw) if means is None else means,
         keys=["presc_id"],
-        missing=raw.isNull(),
+        missing=F.col(RAW_COUNT).isNull(),
         spread=_SPREAD,
         output="trx_cnt",
         present=present,
@@ -134,17 +138,12 @@ def clean_prescriptions(
     return imputed.select(*FACT_COLUMNS)
 
 
-def prescriber_totals(presc_raw: DataFrame, *keys: str | Column) -> DataFrame:
-    """One row per combination of ``keys`` (columns of the kept rows) and
-    prescriber: ``presc_fullname``, ``fact_rows``, ``claims`` and ``drug_cost``.
-
-    ``claims`` equals the sum of the cleaned claim counts, but no row is filled
-    one by one: the rows are added up first, and a missing count adds the
-    prescriber's mean, taken over these few totals. So the raw rows are read
-    once and a prescriber with very many rows is added up where they lie."""
+def prescriber_sums(presc_raw: DataFrame, *keys: str | Column) -> DataFrame:
+    """One row per combination of ``keys`` (columns of the kept rows) and prescriber,
+    with sums that can be added to those of other rows (see ``add_sums``)."""
     raw = F.col(RAW_COUNT)
     value = decimal_or_null(raw)
-    totals = kept_rows(presc_raw).groupBy(*keys, "presc_id").agg(
+    return kept_rows(presc_raw).groupBy(*keys, "presc_id").agg(
         F.max("presc_fullname").alias("presc_fullname"),
         F.count(F.lit(1)).alias("fact_rows"),
         F.sum(decimal_or_null("total_drug_cost")).alias("drug_cost"),
@@ -152,11 +151,34 @@ def prescriber_totals(presc_raw: DataFrame, *keys: str | Column) -> DataFrame:
         F.count(value).alias("_readable_rows"),
         F.count(F.when(raw.isNull(), 1)).alias("_missing_rows"),
     )
+
+
+def add_sums(sums: DataFrame, *keys: str) -> DataFrame:
+    """Adds up several ``prescriber_sums`` of the same keys."""
+    counted = ["fact_rows", "drug_cost", "_readable", "_readable_rows", "_missing_rows"]
+    return sums.groupBy(*keys, "presc_id").agg(
+        F.max("presc_fullname").alias("presc_fullname"), *(F.sum(c).alias(c) for c in counted)
+    )
+
+
+def fill_missing_claims(sums: DataFrame) -> DataFrame:
+    """Turns ``prescriber_sums`` into totals: ``claims`` counts each missing claim count as the prescriber's mean."""
     prescriber = Window.partitionBy("presc_id")
     mean = F.try_divide(F.sum("_readable").over(prescriber), F.sum("_readable_rows").over(prescriber))
     filled = F.when(F.col("_missing_rows") > 0, mean * F.col("_missing_rows"))
     claims = F.coalesce(F.col("_readable") + filled, F.col("_readable"), filled)
-    return totals.withColumn("claims", claims).drop("_readable", "_readable_rows", "_missing_rows")
+    return sums.withColumn("claims", claims).drop("_readable", "_readable_rows", "_missing_rows")
+
+
+def prescriber_totals(presc_raw: DataFrame, *keys: str | Column) -> DataFrame:
+    """One row per combination of ``keys`` (columns of the kept rows) and
+    prescriber: ``presc_fullname``, ``fact_rows``, ``claims`` and ``drug_cost``.
+
+    ``claims`` equals the sum of the cleaned claim counts, but no row is filled
+    one by one: the rows are added up first, and a missing count adds the
+    prescriber's mean, taken over these few totals. So the raw rows are read
+    once and a prescriber with very many rows is added up where they lie."""
+    return fill_missing_claims(prescriber_sums(presc_raw, *keys))
 
 
 def claim_value(facts: DataFrame) -> Column:

@@ -16,8 +16,26 @@ from pyspark.sql import functions as F
 
 from claimlens import tables
 from claimlens.operators.audit import row_counts
-from claimlens.plans import cities, cleaning, current_versions, history, landing, prescribers, quality, reports_job, summaries
-from claimlens.session import check_session, fresh_dir, work_dir
+from claimlens.plans import (
+    access,
+    cities,
+    city_names,
+    cleaning,
+    costs,
+    current_versions,
+    development,
+    drug_pairs,
+    history,
+    landing,
+    level_shifts,
+    prescribers,
+    quality,
+    refresh,
+    reports_job,
+    resent_files,
+    summaries,
+)
+from claimlens.session import check_session, fresh_dir, saved, work_dir
 from claimlens.sinks.files import write_overwrite
 from claimlens.sources import csv_lines, staging
 
@@ -251,8 +269,9 @@ def scan_fact_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_inferred_csv_prescriptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newer staged CSV files cleaned into the all-text schema. Fields are cleaned
-    as text, so a type inferred for one of them can't change the result."""
-    return cleaning.clean_prescriptions(scan_fact_csv(spark, data_dir), cleaning.TEXT)
+    as text, so a type inferred for one of them can't change the result. The lines are
+    split once and saved, since cleaning reads them several times."""
+    return cleaning.clean_prescriptions(saved(scan_fact_csv(spark, data_dir)), cleaning.TEXT)
 
 
 def scan_fact_csv_headerless(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -283,9 +302,71 @@ def land_incoming_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _job_options(spark: SparkSession, data_dir: str) -> reports_job.ReportsJobOptions:
+def specialty_access_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each city without a prescriber of some specialty, the nearest city that has one."""
+    return access.specialty_access_gaps(tables.city_dim(spark, data_dir), tables.presc_raw(spark, data_dir))
+
+
+def drugs_prescribed_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of drugs with the prescribers they have in common."""
+    return drug_pairs.drugs_prescribed_together(tables.presc_raw(spark, data_dir))
+
+
+def suggest_city_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dimension cities closest in spelling to each prescriber city that the city report misses."""
+    return city_names.suggest_city_corrections(tables.city_dim(spark, data_dir), tables.presc_raw(spark, data_dir))
+
+
+def claims_development(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What was known of each claim month at the end of each month in which rows of it landed."""
+    return development.claims_development(tables.presc_raw(spark, data_dir))
+
+
+def projected_month_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Claims that each month will have once late files and revisions are in."""
+    return development.projected_month_totals(tables.presc_raw(spark, data_dir))
+
+
+def prescriber_cost_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each prescriber's drug cost against the cost of the same claims at average prices."""
+    return costs.prescriber_cost_index(history.current_fact_versions(tables.presc_raw(spark, data_dir)))
+
+
+def claim_level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Months in which a prescriber's claims moved to a lastingly higher or lower level."""
+    return level_shifts.claim_level_shifts(history.current_fact_versions(tables.presc_raw(spark, data_dir)))
+
+
+def landed_copy_differences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines on which landed files differ from the copies that the source sent again."""
+    return resent_files.landed_copy_differences(tables.presc_raw(spark, data_dir), tables.resent_csv_lines(spark, data_dir))
+
+
+def replace_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the prescriptions by claim month, then puts files sent again in place of
+    their old lines; the landed table afterwards, without the landing time."""
+    path = fresh_dir(spark, "landing", _source_tag(data_dir), "fact_by_month")
+    current_versions.replace_months(tables.presc_raw(spark, data_dir), path)
+    resent_files.replace_resent_files(tables.resent_csv_lines(spark, data_dir), path)
+    return resent_files.read_landed(spark, path).drop("loaded_at")
+
+
+def refresh_reports_with_new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lands the newer CSV files, rebuilds and publishes both reports over old and new
+    prescriptions, and shows how each city's figures changed. These reports have folders
+    and a database of their own, beside those of the job over the old rows."""
+    return refresh.refresh_reports(
+        tables.city_dim(spark, data_dir),
+        tables.presc_raw(spark, data_dir),
+        land_incoming_csv_files(spark, data_dir),
+        _job_options(spark, data_dir, "refreshed"),
+        work_dir(spark, "sums", _source_tag(data_dir)),
+    )
+
+
+def _job_options(spark: SparkSession, data_dir: str, *kind: str) -> reports_job.ReportsJobOptions:
     """Report folders and database of one source environment."""
-    tag = _source_tag(data_dir)
+    tag = "_".join([_source_tag(data_dir), *kind])
     return reports_job.ReportsJobOptions(
         city_report_path=work_dir(spark, "gold", tag, "city_report"),
         top_prescribers_path=work_dir(spark, "gold", tag, "top_prescribers"),

@@ -65,7 +65,7 @@ def start_current_versions(stream: DataFrame, target: str, checkpoint: str, avai
     """Keeps the current version of each prescription line up to date at ``target``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_versions(batch, target, batch_id)
+        merge_versions(batch, target, batch_id, run=checkpoint)
 
     return _run(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 
@@ -109,9 +109,9 @@ def read_city_totals(spark: SparkSession, target: str) -> DataFrame:
     return changelog.resolve_latest(changelog.read_log(spark, target), CITY_KEY, CITY_TOTAL_COLUMNS)
 
 
-def merge_monthly_batch(batch: DataFrame, batch_id: int, current_target: str, totals_target: str) -> None:
+def merge_monthly_batch(batch: DataFrame, batch_id: int, current_target: str, totals_target: str, run: str = "") -> None:
     """Merges a batch into the current versions and replaces the totals of every month it touched."""
-    touched = merge_versions(batch, current_target, batch_id)
+    touched = merge_versions(batch, current_target, batch_id, run)
     if touched is not None:
         replace_months(monthly_claims_by_state(touched), totals_target)
 
@@ -122,7 +122,7 @@ def start_monthly_totals(
     """Keeps monthly claim totals per state over current versions at ``totals_target``."""
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        merge_monthly_batch(batch, batch_id, current_target, totals_target)
+        merge_monthly_batch(batch, batch_id, current_target, totals_target, run=checkpoint)
 
     return _run(stream.writeStream.foreachBatch(sink), checkpoint, available_now)
 

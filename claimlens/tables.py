@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 CITY_DIM = "city_dim"
 PRESC_RAW = "presc_raw"
 FACT_CSV_LINES = "fact_csv_lines"
+RESENT_CSV_LINES = "resent_csv_lines"
 STAGED_FILES = "staged_files"
 
 # The first 15 columns of a landed prescription row, in file order; these are
@@ -74,5 +75,9 @@ def fact_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, FACT_CSV_LINES)
 
 
+def resent_csv_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, RESENT_CSV_LINES)
+
+
 def staged_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, STAGED_FILES)

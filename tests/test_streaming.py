@@ -102,6 +102,19 @@ def test_merge_run_again_counts_once(spark):
     _same(current_versions.read_versions(spark, target), history.current_fact_versions(_all_rows(spark)))
 
 
+def test_writers_number_their_batches_apart(spark):
+    target = str(_fresh() / "current")
+    first, second, third = (spark.createDataFrame(rows, PRESC_SCHEMA) for rows in ROUNDS)
+    current_versions.merge_versions(first, target, 0)
+    current_versions.merge_versions(second, target, 0, run="stream")
+    current_versions.merge_versions(third, target, 0, run="other")
+    for _ in range(2):  # comes again after another writer's turn
+        again = current_versions.merge_versions(second, target, 0, run="stream")
+    expected = history.current_fact_versions(_all_rows(spark))
+    _same(current_versions.read_versions(spark, target), expected)
+    _same(again, expected.where("claim_month IN ('2023-01', '2023-02')"))
+
+
 def test_merge_resumes_after_its_months_were_staged(spark, monkeypatch):
     target = str(_fresh() / "current")
     first, second, _ = (spark.createDataFrame(rows, PRESC_SCHEMA) for rows in ROUNDS)
