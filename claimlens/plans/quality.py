@@ -38,11 +38,12 @@ def field_profile(
     missing = [f for f in required if f not in df.columns]
     if missing:
         raise MissingFieldError(f"required field(s) missing from the input: {', '.join(missing)}")
-    fields = [f for f in fields if f in df.columns]
-    pairs = df.select(*[F.col(f).cast("string").alias(f) for f in fields]).unpivot(
-        ids=[], values=fields, variableColumnName="column_name", valueColumnName="value"
-    )
+    values = [(F.col(f) if f in df.columns else F.lit(None)).cast("string").alias(f) for f in fields]
+    pairs = df.select(*values).unpivot(ids=[], values=list(fields), variableColumnName="column_name", valueColumnName="value")
     per_value = pairs.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    # Each field once more with no rows, so that it is listed for an empty table too.
+    listed = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, fields))).alias("column_name"))
+    per_value = per_value.unionByName(listed.select("column_name", F.lit(None).cast("string").alias("value"), F.lit(0).cast("long").alias("n")))
     numeric = F.col("column_name").isin(*numeric_fields)
     profile = per_value.groupBy("column_name").agg(
         F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),

@@ -307,6 +307,11 @@ def specialty_access_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return access.specialty_access_gaps(tables.city_dim(spark, data_dir), tables.presc_raw(spark, data_dir))
 
 
+def city_access_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each city's inhabitants are supplied with prescribers within 100 km."""
+    return access.city_access_scores(tables.city_dim(spark, data_dir), tables.presc_raw(spark, data_dir))
+
+
 def drugs_prescribed_together(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of drugs with the prescribers they have in common."""
     return drug_pairs.drugs_prescribed_together(tables.presc_raw(spark, data_dir))

@@ -15,9 +15,14 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
+from claimlens.functions.csv import csv_values
+from claimlens.operators.joins import broadcast_if_small
+from claimlens.session import saved
+from claimlens.sources import csv_lines
+
 log = logging.getLogger("claimlens")
 
 DATA_FORMATS = ("csv", "parquet")
@@ -103,6 +108,31 @@ def list_staging(spark: SparkSession, staging_root: str) -> DataFrame:
     )
 
 
+def _text_lines(files: DataFrameReader, dataset_dir: str) -> DataFrame:
+    return files.text(dataset_dir).select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("line"), "_metadata")
+
+
+def _first_lines(files: DataFrameReader, dataset_dir: str) -> DataFrame:
+    """``file_name`` and ``header``, the first line, of each text file that isn't empty."""
+    lines = _text_lines(files, dataset_dir).where("_metadata.file_block_start = 0")
+    lines = lines.withColumn("_place", F.monotonically_increasing_id())  # grows within a part of a file
+    return lines.groupBy("file_name").agg(F.min_by("line", "_place").alias("header"))
+
+
+def _read_by_name(lines: DataFrame, first: DataFrame, columns: list[str], infer_schema: bool) -> DataFrame:
+    """Reads CSV files whose headers differ: each file's fields go under their own
+    header's names, and a field that a file lacks is NULL."""
+    rest = lines.join(broadcast_if_small(first), "file_name").where("line <> header")
+    lines = first.select("file_name", F.lit(1).alias("line_no"), F.col("header").alias("line")).unionByName(
+        rest.select("file_name", F.lit(2).alias("line_no"), "line")
+    )
+    rows = csv_lines.scan_with_header(lines, columns).select(*columns)
+    if not infer_schema:
+        return rows
+    types = {row.column_name: row.inferred_type for row in csv_lines.infer_types(rows, columns).collect()}
+    return rows.select(*(F.col(c).try_cast(types[c]).alias(c) for c in columns))
+
+
 def read_staged_dataset(
     spark: SparkSession,
     dataset_dir: str,
@@ -113,28 +143,38 @@ def read_staged_dataset(
 
     Raises StagingError naming the folder when it has no data file or mixes
     formats. CSV is read with values exactly as written: no type inference
-    unless asked, and no trimming of surrounding spaces.
-    """
+    unless asked, and no trimming of surrounding spaces. With ``header``, fields are
+    named by each file's own header, so files may order their columns differently; to
+    find the headers, the files' text is read once before."""
     listing = list_staging(spark, dataset_dir).withColumn("dataset", F.lit(dataset_dir))
-    plan = classify(listing).where(F.col("is_data")).select("path", "format")
-    files = [(r.path, r.format) for r in plan.collect()]
-    formats = {f for _, f in files}
-    if not files:
+    formats = {row.format for row in classify(listing).where(F.col("is_data")).select("format").distinct().collect()}
+    if not formats:
         raise StagingError(f"no data file in {dataset_dir}")
     if len(formats) > 1:
         raise StagingError(f"mixed formats {sorted(formats)} in {dataset_dir}")
     fmt = formats.pop()
-    paths = sorted(p for p, _ in files)
-    log.info("Reading %d %s file(s) from %s", len(paths), fmt, dataset_dir)
+    log.info("Reading %s files from %s", fmt, dataset_dir)
+
+    def files() -> DataFrameReader:
+        return spark.read.option("recursiveFileLookup", "true").option("pathGlobFilter", f"*.{fmt}")
+
     if fmt == "parquet":
-        return spark.read.parquet(*paths)
+        return files().parquet(dataset_dir)
+    if header:
+        first = saved(_first_lines(files(), dataset_dir))
+        # One row per way to write the header, of which a dataset has a few.
+        headers = [row.names for row in first.select(csv_values("header").alias("names")).distinct().collect()]
+        if len(headers) > 1:
+            columns = sorted({name for names in headers for name in names if name})
+            return _read_by_name(_text_lines(files(), dataset_dir), first, columns, infer_schema)
     return (
-        spark.read.option("header", header)
+        files()
+        .option("header", header)
         .option("inferSchema", infer_schema)
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("escape", '"')
-        .csv(paths)
+        .csv(dataset_dir)
     )
 
 

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["city_dim", "presc_raw", "fact_csv_lines", "staged_files"]
+TABLES = ["city_dim", "presc_raw", "fact_csv_lines", "resent_csv_lines", "staged_files"]
 
 
 def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

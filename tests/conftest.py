@@ -62,6 +62,8 @@ def spark(scratch):
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.driver.memory", "4g")
         .config("spark.driver.extraJavaOptions", "-XX:+AlwaysPreTouch -XX:+UseParallelGC")
+        # Python workers import the library from this checkout.
+        .config("spark.executorEnv.PYTHONPATH", os.pathsep.join([str(Path(__file__).resolve().parents[1]), os.environ.get("PYTHONPATH", "")]))
         .config("spark.checkpoint.dir", str(scratch / "checkpoints"))
         .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
         .getOrCreate()

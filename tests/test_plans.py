@@ -59,6 +59,18 @@ def test_reports_read_the_prescriptions_once(spark, sf001, name):
     assert len(re.findall(r"FileScan.*presc_raw", plan)) == 1
 
 
+def test_top_prescribers_read_the_prescriptions_three_times(spark, sf001):
+    """Once for the ranks, which are saved, and twice for the rows that have them."""
+    for name in ("top_prescribers", "top_prescribers_text_order"):
+        plan = _plan(getattr(queries, name)(spark, sf001))
+        assert len(re.findall(r"FileScan.*presc_raw", plan)) == 2
+
+
+def test_csv_lines_are_split_once(spark, sf001):
+    assert _plan(queries.scan_fact_csv(spark, sf001)).count("regexp_extract_all") == 2  # data lines and headers
+    assert "regexp_extract_all" not in _plan(queries.clean_inferred_csv_prescriptions(spark, sf001))  # saved before
+
+
 def test_reports_without_claims_compute_no_means(spark, sf001):
     for name in ("unmatched_fact_cities", "approx_distinct_prescribers_per_city"):
         assert "total_claim_count" not in _plan(getattr(queries, name)(spark, sf001))
