@@ -2,7 +2,8 @@
 
 Two words are alike when they share subsequences of four letters; a
 subsequence counts less for every letter that stands between its own, so
-``idxiot`` is still close to ``idiot``. Marks inside words are skipped and single
+``idxiot`` is still close to ``idiot``. Short words get a mark at both ends, so
+that even three letters make subsequences. Marks inside words are skipped and single
 letters in a row are read as one word. A support vector machine on this kernel
 learns which words mark toxic texts; its Nyström landmarks are words that
 labelled texts single out, and plain ones. The kernel is a sum over
@@ -23,28 +24,36 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from claimlens.llm.arrays import text_slices
+from claimlens.llm.arrays import mix, text_slices
 from claimlens.llm.storage import saved
 
 # Where the second to fourth letter of a subsequence may stand after the first, and the cost of each letter between.
 STEPS = tuple(combinations(range(1, 6), 3))
 GAP = 0.5
 SYMBOLS = 32
+# Subsequences of these symbols have a weight each; those with letters of other scripts share as many by a hash.
+WEIGHTS = 2 * SYMBOLS**4
+# Words of up to this many letters are marked at both ends.
+SHORT = 4
+EDGE, MARK = 31, 255
 
-# Labelled texts to learn from at most (the first by a hash of the id), words taken from them, and landmarks.
+# Labelled texts to learn from at most (the first by a hash of the id), and landmarks.
 SAMPLE_TEXTS = 20_000
-INSULTS = 600
-PLAIN_WORDS = 20_000
 LANDMARKS = 400
+# Plain words that training begins with; any other that the machine gets wrong joins them.
+FIRST_WORDS = 20_000
 # A word is taken for an insult if chance would single out fewer than one word in this many vocabularies.
 CERTAINTY = 1000
 THRESHOLD = 0.3
+# Plain words below this value are clearly plain.
+MARGIN = -1 + 1e-3
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
-    """A symbol for each character: 1-26 for Latin letters without their accents, 27-31 for
-    other letters and digits, 0 for white space, 32 for marks, which are skipped."""
+    """A symbol for each character: 1-26 for Latin letters without their accents, 27-30 for
+    digits and further Latin letters, 32-63 for those of other scripts, 0 for white space,
+    ``MARK`` for marks, which are skipped."""
     out = np.empty(0x10000, dtype=np.uint8)
     for code in range(len(out)):
         char = chr(code)
@@ -52,7 +61,8 @@ def _letters() -> np.ndarray:
         if "a" <= base <= "z":
             out[code] = ord(base) - 96
         else:
-            out[code] = 27 + code % 5 if char.isalnum() else 0 if char.isspace() else 32
+            letter = char.isalnum() or unicodedata.category(char) == "Cn"
+            out[code] = (27 + code % 4 if code < 0x250 else 32 + code % 32) if letter else 0 if char.isspace() else MARK
     return out
 
 
@@ -68,9 +78,10 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     table = _letters()
     codes = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     symbols = table[np.minimum(codes, 0xFFFF)]
+    symbols[codes > 0xFFFF] = 32 + codes[codes > 0xFFFF] % 32
     begins = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[offsets]
     text = np.repeat(np.arange(len(offsets) - 1), np.diff(begins))
-    shown = symbols != 32
+    shown = symbols != MARK
     symbols, text = symbols[shown], text[shown]
     inside = symbols > 0
     new = inside.copy()
@@ -83,17 +94,29 @@ def read_words(data: np.ndarray, offsets: np.ndarray) -> Words:
     joined[1:] = single[1:] & single[:-1] & (texts[1:] == texts[:-1])
     number = np.cumsum(~joined) - 1
     lengths = np.bincount(number, weights=lengths).astype(np.int64)
+    ends, short = np.cumsum(lengths), lengths <= SHORT
+    symbols = np.insert(symbols, np.concatenate([(ends - lengths)[short], ends[short]]), EDGE)
+    lengths += 2 * short
     return Words(symbols, np.cumsum(lengths) - lengths, lengths, texts[~joined])
 
 
 def subsequences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
     """For each way to skip letters: the letters where a subsequence begins, its number, and its weight."""
     left = np.repeat(words.starts + words.lengths, words.lengths) - np.arange(len(words.symbols))
-    symbols = words.symbols.astype(np.int32)
+    foreign = words.symbols >= SYMBOLS
+    symbols = np.where(foreign, 0, words.symbols).astype(np.int32)
     pairs = {a: (symbols[:-a] * SYMBOLS + symbols[a:]) if a < len(symbols) else symbols[:0] for a in range(1, 5)}
     for a, b, c in STEPS:
         at = np.flatnonzero(left > c)
-        yield at, pairs[a][at] * SYMBOLS**2 + pairs[c - b][at + b], GAP ** (c - 3)
+        number = pairs[a][at] * SYMBOLS**2 + pairs[c - b][at + b]
+        if foreign.any():
+            letters = [at + k for k in (0, a, b, c)]
+            other = np.flatnonzero(np.logical_or.reduce([foreign[i] for i in letters]))
+            packed = np.zeros(len(other), np.uint64)
+            for i in letters:
+                packed = packed * np.uint64(64) + words.symbols[i[other]]
+            number[other] = WEIGHTS // 2 + mix(packed) % np.uint64(WEIGHTS // 2)
+        yield at, number, GAP ** (c - 3)
 
 
 @lru_cache(maxsize=1)
@@ -153,7 +176,7 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     """The subsequence kernel between each word and each landmark, scaled by their lengths."""
     marks, others = _from_list(landmarks), _from_list(words)
     used = np.unique(np.concatenate([number for _, number, _ in subsequences(marks)]))
-    place = np.full(SYMBOLS**4, len(used))
+    place = np.full(WEIGHTS, len(used))
     place[used] = np.arange(len(used))
     table = np.zeros((len(used) + 1, len(landmarks)))
     for at, number, weight in subsequences(marks):
@@ -205,6 +228,18 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     return w
 
 
+def _inside_margin(weights: np.ndarray, constant: float):
+    """Picks the plain words that the machine doesn't clearly take for plain."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if batch.num_rows:
+                value = word_scores(_from_list(batch["word"].to_pylist()), weights) + constant
+                yield batch.filter(pa.array(value > MARGIN))
+
+    return run
+
+
 def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     """Learns from the texts in ``docs`` (``id``, ``text``) that ``labels`` (``id``, ``label``; 1: toxic) knows.
 
@@ -224,14 +259,14 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     )
     n, toxic = sample.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0))).first()
     base = toxic / n if n else 0.0
-    nothing = Model(np.zeros(SYMBOLS**4, np.float32), 0.0, np.zeros(3), base)
+    nothing = Model(np.zeros(WEIGHTS, np.float32), 0.0, np.zeros(3), base)
     if not 0 < toxic < n:
         return nothing
 
     word = F.explode(F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+")))
     words = saved(
         sample.select("label", word.alias("word"))
-        .where(F.length("word").between(4, 40) & F.col("word").rlike(r"^[a-zß-ſ]+$"))
+        .where(F.length("word") >= 2)
         .groupBy("word")
         .agg(F.count("*").alias("n"), F.sum("label").alias("toxic"))
     )
@@ -239,11 +274,11 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     clean = F.when(share < 1, (F.col("n") - F.col("toxic")) * F.log((1 - share) / (1 - base))).otherwise(0.0)
     found = F.when(share > 0.8, F.col("toxic") * F.log(share / base) + clean).otherwise(0.0)
     limit = np.log(CERTAINTY * max(words.count(), 1))
-    insults = [r.word for r in words.where(found > limit).orderBy(found.desc(), "word").limit(INSULTS).collect()]
-    plain = words.where("toxic < n")
-    common = plain.orderBy(F.desc("n"), "word").limit(PLAIN_WORDS // 2)
-    others = plain.orderBy(F.xxhash64("word"), "word").limit(PLAIN_WORDS // 2)
-    plain = sorted({r.word for r in common.union(others).select("word").collect()} - set(insults))
+    insults = [r.word for r in words.where(found > limit).orderBy(found.desc(), "word").collect()]
+    all_plain = words.where("toxic < n").where(~(found > limit))
+    common = all_plain.orderBy(F.desc("n"), "word").limit(FIRST_WORDS // 2)
+    others = all_plain.orderBy(F.xxhash64("word"), "word").limit(FIRST_WORDS // 2)
+    plain = sorted({r.word for r in common.union(others).select("word").collect()})
     if not insults or not plain:
         return nothing
 
@@ -253,15 +288,24 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     values, vectors = np.linalg.eigh(kernel(picked, picked))
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
-    x = np.column_stack([kernel(insults + plain, picked) @ whiten, np.ones(len(insults) + len(plain))])
-    y = np.repeat([1.0, -1.0], [len(insults), len(plain)])
-    w = _squared_hinge(x, y, np.where(y > 0, 10 * max(len(plain) / len(insults) / 10, 1), 10))
-    weights = np.zeros(SYMBOLS**4)
-    marks, alpha = _from_list(picked), whiten @ w[:-1]
-    for at, number, weight in subsequences(marks):
-        owner = np.searchsorted(marks.starts, at, side="right") - 1
-        np.add.at(weights, number, weight * alpha[owner] / _norm(marks)[owner])
-    weights, constant = weights.astype(np.float32), float(w[-1])
+    marks = _from_list(picked)
+    inputs = kernel(insults + plain, picked) @ whiten
+    while True:
+        x = np.column_stack([inputs, np.ones(len(inputs))])
+        y = np.repeat([1.0, -1.0], [len(insults), len(x) - len(insults)])
+        w = _squared_hinge(x, y, np.where(y > 0, max(len(plain) / len(insults), 10), 10))
+        weights, alpha = np.zeros(WEIGHTS), whiten @ w[:-1]
+        for at, number, weight in subsequences(marks):
+            owner = np.searchsorted(marks.starts, at, side="right") - 1
+            np.add.at(weights, number, weight * alpha[owner] / _norm(marks)[owner])
+        weights, constant = weights.astype(np.float32), float(w[-1])
+        # Words beyond the margin don't shape the machine, so of all others only those inside it are needed.
+        wrong = {r.word for r in all_plain.select("word").mapInArrow(_inside_margin(weights, constant), "word STRING").collect()}
+        missing = sorted(wrong.difference(plain))
+        if not missing:
+            break
+        plain += missing
+        inputs = np.concatenate([inputs, kernel(missing, picked) @ whiten])
 
     def strongest_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -275,7 +319,7 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
 
 def score(docs: DataFrame, model: Model, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """The id and toxicity ``score`` of each text; rows come back one for one, and a null text counts as empty."""
-    shipped = docs.sparkSession.sparkContext.broadcast(model)  # 4 MB, whatever the input
+    shipped = docs.sparkSession.sparkContext.broadcast(model)  # 8 MB, whatever the input
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -6,10 +6,14 @@ All texts are made up for these tests; so are the card numbers, addresses and ke
 import os
 import random
 import re
+import time
 
+import pyarrow as pa
 import pytest
 
-from claimlens.llm.leaks import CHANGED, MASKS, WINDOW, find_leaks
+from claimlens.llm import leaks
+from claimlens.llm.arrays import text_slices, word_hashes
+from claimlens.llm.leaks import CHANGED, MASKS, WINDOW, Passages, find_leaks
 from claimlens.llm.licenses import evaluate, scan_licenses
 from claimlens.llm.personal_data import BASE_KINDS, Finder, find_personal_data
 from claimlens.llm.sentencepiece_ids import MODEL, encode, token_digests
@@ -106,6 +110,66 @@ def test_leaks(spark, docs):
     assert find_leaks(docs(rows), benchmark.where("false")).count() == 0
 
 
+def test_short_passages_leak_as_whole_texts(spark, docs):
+    benchmark = spark.createDataFrame([(1, "Why not?"), (2, "Yes"), (3, "!"), (4, "why NOT")], "item_id LONG, text STRING")
+    rows = [(1, "why, not"), (2, "Why not, then?"), (3, "yes"), (4, "..."), (5, "yes yes")]
+    assert {(r.doc_id, r.item_id, r.n_equal) for r in find_leaks(docs(rows), benchmark).collect()} == {(1, 1, 2), (1, 4, 2), (3, 2, 1)}
+
+
+def _best_overlap(text, passage):
+    """The best place of a passage in a text, by laying it over every word."""
+    best = None
+    window = min(WINDOW, len(passage))
+    for shift in range(-len(passage) + 1, len(text)):
+        low, high = max(shift, 0), min(shift + len(passage), len(text))
+        same = [text[i] == passage[i - shift] for i in range(low, high)]
+        least = window - (CHANGED if window == WINDOW else 0)
+        found = [i for i in range(len(same) - window + 1) if sum(same[i : i + window]) >= least]
+        if found:
+            first, last = found[0], found[-1] + window
+            overlap = (sum(same[first:last]), -(low + first), last - first)
+            best = max(best or overlap, overlap, key=lambda o: o[:2])
+    return best and (-best[1], best[2], best[0])
+
+
+@pytest.mark.parametrize("pass_chars", [300, 20_000_000])
+def test_leaks_equal_laying_passages_over_every_word(spark, docs, monkeypatch, pass_chars):
+    monkeypatch.setattr(leaks, "PASS_CHARS", pass_chars)
+    rnd = random.Random(6)
+    passages = {i: rnd.choices("abcdefgh", k=rnd.choice([5, 8, 12, 30])) for i in range(12)}
+    passages[20] = ["same"] * 15
+    rows = {i: rnd.choices("abcdefgh", k=rnd.randint(0, 20)) for i in range(40)}
+    for i in rows:
+        part = list(rnd.choice(list(passages.values())))[rnd.randint(0, 3) :]
+        part[rnd.randrange(len(part))] = "changed"
+        rows[i] = rows[i] + part + rows[i][:2]
+    benchmark = spark.createDataFrame([(i, " ".join(p)) for i, p in passages.items()], "item_id LONG, text STRING")
+    found = {(r.doc_id, r.item_id): tuple(r)[2:] for r in find_leaks(docs([(i, " ".join(t)) for i, t in rows.items()]), benchmark).collect()}
+    expected = {(i, j): _best_overlap(t, p) for i, t in rows.items() for j, p in passages.items()}
+    assert found == {key: best for key, best in expected.items() if best}
+
+
+def test_repetitive_texts_are_searched_in_arrays():
+    passages = Passages([1], ["very " * 50])
+    (_, data, offsets), = text_slices(pa.array(["very " * 128_000]))
+    words, _, _, bounds = word_hashes(data, offsets)
+    started = time.process_time()
+    found = passages.overlaps(0, passages.hits(words)[:, 1], words, bounds)
+    assert found.tolist() == [[0, 0, 50, 50]]
+    assert time.process_time() - started < 5
+
+
+@pytest.mark.parametrize("insult", ["zog", "scumbag", "дурак"])
+def test_insults_of_any_length_and_script_are_learnt(spark, docs, insult):
+    """Made-up texts of common words, of which every third one holds the insult."""
+    rnd = random.Random(1)
+    common = ["the", "und", "stone", "water", "как", "это", "river", "дом", "cat", "log", "fog", "tree", "house", "blue"]
+    rows = [(i, " ".join([*rnd.choices(common, k=15), *[insult] * (i % 3 == 0), *rnd.choices(common, k=15)])) for i in range(600)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i, _ in rows], "doc_id LONG, toxic INT")
+    found = toxicity_scores(docs(rows), labels).where("held_out").collect()
+    assert all((r.score > 0.9) if r.doc_id % 3 == 0 else (r.score < 0.1) for r in found)
+
+
 def test_isotonic_curve_rises():
     x, y = isotonic([0, 1, 2, 3], [1, 1, 2, 1], [0, 1, 0, 1])
     assert list(y) == [0, 1 / 3, 1]
