@@ -3,7 +3,9 @@
 Each record is a gzip member of its own, so a reader can begin anywhere. A task
 gets a range of bytes, looks for the first gzip magic number from which a WARC
 header can be decoded, and reads on from member to member; it owns the records
-that begin inside its range and reads past the end to finish the last one.
+that begin inside its range and reads past the end to finish the last one. A payload
+may hold whole archive records itself, so every record begins with an id that was made
+up for its file, and only members that carry it count.
 Identical payloads are stored once: later copies are revisit records that point
 to the first.
 """
@@ -25,6 +27,7 @@ from claimlens.session import fresh_dir
 
 MAGIC = b"\x1f\x8b\x08"
 VERSION = b"WARC/1.1\r\n"
+FILE_ID = b"WARC-Warcinfo-ID: "
 RANGE_BYTES = 32_000_000
 READ_BYTES = 1_000_000
 # Payloads below this size are always stored in full.
@@ -40,12 +43,21 @@ def _filesystem(path: str):
     return FileSystem.from_uri(path if "://" in path or path.startswith("file:") else f"file://{path}")
 
 
-def record_bytes(page: dict) -> bytes:
-    """One page as a gzip member. A revisit record has no payload, only its size and digest."""
+def _page_name(page_id: int | None) -> str:
+    return f"<{ID_PREFIX}{'' if page_id is None else page_id}>"
+
+
+def file_mark(file_id: str) -> bytes:
+    """How every record of a file begins."""
+    return VERSION + FILE_ID + f"<urn:uuid:{file_id}>\r\n".encode()
+
+
+def record_bytes(page: dict, mark: bytes = VERSION) -> bytes:
+    """One page as a gzip member that begins with ``mark``. A revisit record has no payload, only its size and digest."""
     payload = page["payload"] if page["refers_to"] is None else b""
     fields = {
         "WARC-Type": "response" if page["refers_to"] is None else "revisit",
-        "WARC-Record-ID": f"<{ID_PREFIX}{page['page_id']}>",
+        "WARC-Record-ID": _page_name(page["page_id"]),
         "WARC-Target-URI": " ".join((page["url"] or "").split()),
         "WARC-Payload-Digest": f"sha256:{page['digest']}",
         "X-Payload-Length": page["size"],
@@ -53,11 +65,11 @@ def record_bytes(page: dict) -> bytes:
         "Content-Length": len(payload),
     }
     if page["refers_to"] is not None:
-        fields["WARC-Refers-To"] = f"<{ID_PREFIX}{page['refers_to']}>"
+        fields["WARC-Refers-To"] = _page_name(page["refers_to"])
         fields["WARC-Profile"] = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
     head = "".join(f"{name}: {value}\r\n" for name, value in fields.items()).encode()
     packer = zlib.compressobj(6, zlib.DEFLATED, 31)
-    return packer.compress(VERSION + head + b"\r\n" + payload + b"\r\n\r\n") + packer.flush()
+    return packer.compress(mark + head + b"\r\n" + payload + b"\r\n\r\n") + packer.flush()
 
 
 def first_copies(pages: DataFrame) -> DataFrame:
@@ -78,28 +90,42 @@ def write_archives(pages: DataFrame, folder: str) -> DataFrame:
 
     Returns ``path`` and ``bytes`` of each file. Only files of finished tasks are
     listed, so what a lost executor leaves half written is never read. The
-    folder must be one that all executors share.
+    folder must be one that all executors share. A null url or html counts as
+    empty. Rows come out one for one: rows without an id and repeated rows of the
+    page that others refer to are stored in full, too.
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = _filesystem(folder)
-        name = f"part-{uuid.uuid4().hex}.warc.gz"
+        file_id = str(uuid.uuid4())
+        name, mark = f"part-{file_id}.warc.gz", file_mark(file_id)
         files.create_dir(root, recursive=True)
         with files.open_output_stream(f"{root}/{name}", compression=None) as out:
             for batch in batches:
                 for row in range(len(batch)):
-                    out.write(record_bytes({c: batch[c][row].as_py() for c in batch.schema.names}))
+                    out.write(record_bytes({c: batch[c][row].as_py() for c in batch.schema.names}, mark))
             size = out.tell()
         yield pa.record_batch([pa.array([f"{folder}/{name}"]), pa.array([size])], ["path", "bytes"])
 
     return saved(first_copies(pages).mapInArrow(write, "path STRING, bytes LONG"))
 
 
+def read_mark(file) -> bytes:
+    """How the records of a file begin: with the id in the first one, or without any in archives of other origin."""
+    file.seek(0)
+    try:
+        head = zlib.decompressobj(31).decompress(file.read(4096), 1000)
+    except zlib.error:
+        return VERSION
+    first = head.removeprefix(VERSION).partition(b"\r\n")[0]
+    return VERSION + first + b"\r\n" if first.startswith(FILE_ID) else VERSION
+
+
 class RangeReader:
-    """The records that begin in a range of bytes of one file."""
+    """The records that begin in a range of bytes of one file and start with ``mark``."""
 
-    def __init__(self, file, start: int, end: int, read_bytes: int = READ_BYTES):
-        self.file, self.start, self.end, self.read_bytes = file, start, end, read_bytes
+    def __init__(self, file, start: int, end: int, read_bytes: int = READ_BYTES, mark: bytes = VERSION):
+        self.file, self.start, self.end, self.read_bytes, self.mark = file, start, end, read_bytes, mark
         self.file.seek(start)
         self.data, self.at = b"", start  # bytes in hand, and where the first of them stands
 
@@ -116,7 +142,7 @@ class RangeReader:
         while len(self.data) - at < 4096 and self._more():
             pass
         try:
-            return zlib.decompressobj(31).decompress(self.data[at : at + 4096], len(VERSION)) == VERSION
+            return zlib.decompressobj(31).decompress(self.data[at : at + 4096], len(self.mark)) == self.mark
         except zlib.error:
             return False
 
@@ -158,8 +184,9 @@ def parse_record(record: bytes) -> dict:
     if not revisit and hashlib.sha256(payload).hexdigest() != digest:
         raise ValueError(f"The payload of {fields['WARC-Record-ID']} doesn't have its digest")
 
-    def page(name: str) -> int:
-        return int(fields[name].strip("<>").removeprefix(ID_PREFIX))
+    def page(name: str) -> int | None:
+        number = fields[name].strip("<>").removeprefix(ID_PREFIX)
+        return int(number) if number else None
 
     return {
         "page_id": page("WARC-Record-ID"),
@@ -187,7 +214,7 @@ def read_archives(files: DataFrame, range_bytes: int = RANGE_BYTES, with_payload
                 files, path = _filesystem(part["path"])
                 with files.open_input_file(path) as file:
                     rows, size = [], 0
-                    for record in RangeReader(file, part["start"], part["start"] + range_bytes):
+                    for record in RangeReader(file, part["start"], part["start"] + range_bytes, mark=read_mark(file)):
                         rows.append(parse_record(record))
                         if not with_payload:
                             rows[-1]["payload"] = None

@@ -6,7 +6,16 @@ import random
 import re
 
 from claimlens.llm.url_rules import RULES, judge_urls
-from claimlens.llm.web_archives import RangeReader, parse_record, read_archives, record_bytes, write_archives
+from claimlens.llm.web_archives import (
+    VERSION,
+    RangeReader,
+    file_mark,
+    parse_record,
+    read_archives,
+    read_mark,
+    record_bytes,
+    write_archives,
+)
 
 HOSTS = ["a.example.net", "example.net", "notexample.net", "EXAMPLE.com", "b.example.org", "org", "net", "x.y"]
 PATHS = ["", "/", "/en/", "/en", "/de/1", "/fr/2?q=/en/", "#/de/", "?/fr/", "/fr/#x"]
@@ -59,3 +68,28 @@ def test_archives_round_trip(spark, scratch):
         assert found[i].payload_bytes == len((text or "").encode())
         assert first or found[i].payload == (text or "").encode()
     assert read_archives(write_archives(pages.where("false"), str(scratch / "none"))).count() == 0
+
+
+def test_records_inside_payloads_are_no_records():
+    """Ranges that begin inside a payload which gzip stored as it is don't take an archived record for one of the file."""
+    rnd = random.Random(5)
+    mark = file_mark("00000000-made-up")
+    inner = b"".join(record_bytes(page(90 + i, rnd.randbytes(900)), file_mark("another-file")) for i in range(4))
+    data = b"".join(record_bytes(page(i, rnd.randbytes(700) + inner), mark) for i in range(10))
+    assert read_mark(io.BytesIO(data)) == mark
+    assert read_mark(io.BytesIO(inner[5:])) == read_mark(io.BytesIO(record_bytes(page(1, b"")))) == VERSION
+    for step in (100, 700, 5000, len(data)):
+        found = [
+            parse_record(r)["page_id"] for at in range(0, len(data), step) for r in RangeReader(io.BytesIO(data), at, at + step, 512, mark)
+        ]
+        assert found == list(range(10))
+
+
+def test_pages_without_an_id_and_repeated_ones(spark, scratch):
+    same = "copy " * 40
+    rows = [(None, "u", same), (None, "u", same), (2, "u", same), (2, "u", same), (3, "u", same), (None, None, None)]
+    pages = spark.createDataFrame(rows, "page_id LONG, url STRING, html STRING")
+    found = read_archives(write_archives(pages, str(scratch / "odd_pages"))).collect()
+    assert sorted(((r.page_id or 0, r.record_type, r.refers_to) for r in found), key=str) == [
+        *[(0, "response", None)] * 3, *[(2, "response", None)] * 2, (3, "revisit", 2),
+    ]
