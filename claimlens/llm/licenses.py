@@ -29,8 +29,17 @@ MORE_PHRASES = {
     "mit license": "mit",
     "bsd license": "bsd",
     "mozilla public license": "mpl",
+    "eclipse public license": "epl",
+    "isc license": "isc",
+    "boost software license": "boost",
+    "creative commons attribution": "cc-by",
     "public domain": "public-domain",
     "cc0": "public-domain",
+    # How the usual notices begin that don't name their licence.
+    "permission is hereby granted free of charge": "mit",
+    "redistribution and use in source and binary forms": "bsd",
+    "permission to use copy modify and or distribute this software": "isc",
+    "this is free and unencumbered software": "public-domain",
 }
 # How freely a text under a label may be used, from 0 to 1; other identifiers count as half free.
 FREEDOM = {
@@ -38,8 +47,11 @@ FREEDOM = {
     "mit": 0.9,
     "apache": 0.9,
     "bsd": 0.9,
+    "isc": 0.9,
+    "boost": 0.9,
     "cc-by": 0.8,
     "mpl": 0.6,
+    "epl": 0.6,
     "gpl": 0.4,
     "reserved": 0.0,
 }
@@ -52,6 +64,9 @@ IDENTIFIERS = {
     "apache": "apache",
     "bsd": "bsd",
     "mpl": "mpl",
+    "epl": "epl",
+    "isc": "isc",
+    "bsl": "boost",
     "gpl": "gpl",
     "lgpl": "gpl",
     "agpl": "gpl",

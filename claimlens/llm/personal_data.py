@@ -26,12 +26,15 @@ ADDRESS = re.compile(r"[0-9]+(?:\.[0-9]+){3}")
 NUMBER = re.compile(r"[0-9](?:[ -]?[0-9])+")
 CALL = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 LOGIN = re.compile(r"[A-Za-z0-9._~%!$&'*+,;=-]+:[^\s/@]+@[A-Za-z0-9.-]+")
-IDENTIFIER = re.compile(r"[\s:=#\"']{1,6}([A-Za-z]{0,4}[0-9](?:[ -]?[A-Za-z0-9]){5,33})")
+IDENTIFIER = re.compile(r"(?:\s{0,3}(?i:number|num|no|nr|id)\b\.?)?[\s:=#\"']{1,6}([A-Za-z]{0,4}[0-9](?:[ -]?[A-Za-z0-9]){5,33})")
 SECRET = re.compile(r"[\s:=\"']{1,6}([A-Za-z0-9_\-+/]{16,})")
 
-ACCOUNT_CUES = ("iban", "account number", "account no", "passport", "ssn")
+# In lower case; texts may write them in any.
+ACCOUNT_CUES = ("iban", "account", "passport", "ssn", "social security", "tax id", "driving licence", "driver license", "routing")
 SECRET_CUES = ("token", "password", "api_key", "api-key", "secret")
 
+_LOWER = {a: a + 32 for a in range(ord("A"), ord("Z") + 1)}
+
 Span = tuple[int, int, str]
 
 
@@ -61,8 +64,7 @@ class Finder:
                     anchors[f"{a}{between}{b}"] = [self._card]
         for cue in (*ACCOUNT_CUES, *SECRET_CUES):
             parser = self._account if cue in ACCOUNT_CUES else self._secret
-            for spelling in {cue, cue.upper(), cue.capitalize()}:
-                anchors[spelling] = [parser]
+            anchors[cue] = [parser]
         for anchor, (parser,) in anchors.items():
             self.automaton.add_word(anchor, (len(anchor), parser))
         self.automaton.make_automaton()
@@ -71,7 +73,10 @@ class Finder:
         """All spans in order of their begin, then of their kind."""
         self.done = dict.fromkeys(KINDS, 0)  # up to where each kind has been read
         found = []
-        for last, (length, parser) in self.automaton.iter(text):
+        lowered = text.lower()
+        if len(lowered) != len(text):  # some capitals become two characters
+            lowered = text.translate(_LOWER)
+        for last, (length, parser) in self.automaton.iter(lowered):
             if span := parser(text, last - length + 1, last + 1):
                 found.append(span)
         return sorted(set(found), key=lambda s: (s[0], KINDS.index(s[2]), s[1]))

@@ -57,6 +57,30 @@ def test_personal_data_that_a_cue_announces(docs):
     assert found == {1: ["account"], 2: ["login", "email"], 3: ["secret"], 4: [], None: []}
 
 
+def test_identifiers_behind_cues_in_any_letter_case():
+    finder = Finder()
+    for text, number in [
+        ("Account Number: 12345678", "12345678"), ("Passport No. X1234567", "X1234567"), ("PASSPORT X1234567", "X1234567"),
+        ("account no: 1234-5678", "1234-5678"), ("Tax ID 98-7654321", "98-7654321"), ("İ İ Social Security Number 123-45-6789", "123-45-6789"),
+    ]:
+        assert [text[a:b] for a, b, kind in finder.find(text) if kind == "account"] == [number], text
+    assert finder.find("On account of rain, no passport office opens before noon.") == []
+
+
+def test_standard_notices(docs):
+    """The usual wording of notices, shortened."""
+    rows = [
+        (1, "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
+        (2, "Redistribution and use in source and binary forms, with or without modification, are permitted"),
+        (3, "Licensed under the Apache License, Version 2.0 (the \"License\");"),
+        (4, "under the terms of the GNU Lesser General Public License as published by"),
+        (5, "Permission to use, copy, modify, and/or distribute this software for any purpose"),
+        (6, "Permission is granted to nobody"),
+    ]
+    found = {r.doc_id: r.labels for r in scan_licenses(docs(rows)).collect()}
+    assert found == {1: ["mit"], 2: ["bsd"], 3: ["apache"], 4: ["gpl"], 5: ["isc"], 6: []}
+
+
 def test_licence_expressions():
     assert evaluate("MIT OR GPL-3.0-only") == ({"mit", "gpl"}, 0.9)
     assert evaluate("MIT AND GPL-3.0-only") == ({"mit", "gpl"}, 0.4)
