@@ -40,13 +40,11 @@ EDGE, MARK = 31, 255
 # Labelled texts to learn from at most (the first by a hash of the id), and landmarks.
 SAMPLE_TEXTS = 20_000
 LANDMARKS = 400
-# Plain words that training begins with; any other that the machine gets wrong joins them.
-FIRST_WORDS = 20_000
+# Plain words of these texts to learn from at most: the most common ones, and as many others by a hash.
+PLAIN_WORDS = 20_000
 # A word is taken for an insult if chance would single out fewer than one word in this many vocabularies.
 CERTAINTY = 1000
 THRESHOLD = 0.3
-# Plain words below this value are clearly plain.
-MARGIN = -1 + 1e-3
 
 
 @lru_cache(maxsize=1)
@@ -187,8 +185,8 @@ def kernel(words: list[str], landmarks: list[str]) -> np.ndarray:
     for at, number, weight in subsequences(others):
         known = place[number] < len(used)
         at, number = at[known], place[number[known]]
-        for low in range(0, len(at), 20_000):
-            part = slice(low, low + 20_000)
+        for low in range(0, len(at), 4000):
+            part = slice(low, low + 4000)
             np.add.at(out, np.searchsorted(others.starts, at[part], side="right") - 1, weight * table[number[part]])
     return out / _norm(others)[:, None]
 
@@ -201,19 +199,25 @@ def _from_list(words: list[str]) -> Words:
     return found
 
 
-def _squared_hinge(x: np.ndarray, y: np.ndarray, cost: np.ndarray, rounds: int = 30) -> np.ndarray:
-    """A linear support vector machine with squared hinge loss, by Newton's method. The last column of ``x`` is constant."""
-    w = np.zeros(x.shape[1])
-    ridge = np.eye(x.shape[1])
+def _squared_hinge(parts: list[tuple[np.ndarray, float, float]], rounds: int = 30) -> np.ndarray:
+    """A linear support vector machine with squared hinge loss, by Newton's method. Each part
+    has rows, whose last column is constant, their label (1 or -1) and the cost of an error."""
+    size = parts[0][0].shape[1]
+    w = np.zeros(size)
+    ridge = np.eye(size)
     ridge[-1, -1] = 1e-6
     active = None
     for _ in range(rounds):
-        now = y * (x @ w) < 1
-        if active is not None and (now == active).all():
+        now = [y * (x @ w) < 1 for x, y, _ in parts]
+        if active is not None and all(map(np.array_equal, now, active)):
             break
         active = now
-        a = x[active] * cost[active, None]
-        w = np.linalg.solve(ridge + a.T @ x[active], a.T @ y[active])
+        left, right = ridge.copy(), np.zeros(size)
+        for (x, y, cost), inside in zip(parts, active, strict=True):
+            rows = x[inside].astype(float)
+            left += cost * (rows.T @ rows)
+            right += cost * y * rows.sum(axis=0)
+        w = np.linalg.solve(left, right)
     return w
 
 
@@ -228,18 +232,6 @@ def _logistic(x: np.ndarray, y: np.ndarray, rounds: int = 50) -> np.ndarray:
     return w
 
 
-def _inside_margin(weights: np.ndarray, constant: float):
-    """Picks the plain words that the machine doesn't clearly take for plain."""
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if batch.num_rows:
-                value = word_scores(_from_list(batch["word"].to_pylist()), weights) + constant
-                yield batch.filter(pa.array(value > MARGIN))
-
-    return run
-
-
 def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     """Learns from the texts in ``docs`` (``id``, ``text``) that ``labels`` (``id``, ``label``; 1: toxic) knows.
 
@@ -276,8 +268,8 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     limit = np.log(CERTAINTY * max(words.count(), 1))
     insults = [r.word for r in words.where(found > limit).orderBy(found.desc(), "word").collect()]
     all_plain = words.where("toxic < n").where(~(found > limit))
-    common = all_plain.orderBy(F.desc("n"), "word").limit(FIRST_WORDS // 2)
-    others = all_plain.orderBy(F.xxhash64("word"), "word").limit(FIRST_WORDS // 2)
+    common = all_plain.orderBy(F.desc("n"), "word").limit(PLAIN_WORDS // 2)
+    others = all_plain.orderBy(F.xxhash64("word"), "word").limit(PLAIN_WORDS // 2)
     plain = sorted({r.word for r in common.union(others).select("word").collect()})
     if not insults or not plain:
         return nothing
@@ -289,23 +281,18 @@ def fit(docs: DataFrame, labels: DataFrame, seed: int = 7) -> Model:
     kept = values > 1e-6 * values.max()
     whiten = vectors[:, kept] / np.sqrt(values[kept])
     marks = _from_list(picked)
-    inputs = kernel(insults + plain, picked) @ whiten
-    while True:
-        x = np.column_stack([inputs, np.ones(len(inputs))])
-        y = np.repeat([1.0, -1.0], [len(insults), len(x) - len(insults)])
-        w = _squared_hinge(x, y, np.where(y > 0, max(len(plain) / len(insults), 10), 10))
-        weights, alpha = np.zeros(WEIGHTS), whiten @ w[:-1]
-        for at, number, weight in subsequences(marks):
-            owner = np.searchsorted(marks.starts, at, side="right") - 1
-            np.add.at(weights, number, weight * alpha[owner] / _norm(marks)[owner])
-        weights, constant = weights.astype(np.float32), float(w[-1])
-        # Words beyond the margin don't shape the machine, so of all others only those inside it are needed.
-        wrong = {r.word for r in all_plain.select("word").mapInArrow(_inside_margin(weights, constant), "word STRING").collect()}
-        missing = sorted(wrong.difference(plain))
-        if not missing:
-            break
-        plain += missing
-        inputs = np.concatenate([inputs, kernel(missing, picked) @ whiten])
+
+    def parts(chosen: list[str], label: float, cost: float) -> Iterator[tuple[np.ndarray, float, float]]:
+        for i in range(0, len(chosen), 2000):
+            found = kernel(chosen[i : i + 2000], picked) @ whiten
+            yield np.column_stack([found, np.ones(len(found))]).astype(np.float32), label, cost
+
+    w = _squared_hinge([*parts(insults, 1, max(len(plain) / len(insults), 10)), *parts(plain, -1, 10)])
+    weights, alpha = np.zeros(WEIGHTS), whiten @ w[:-1]
+    for at, number, weight in subsequences(marks):
+        owner = np.searchsorted(marks.starts, at, side="right") - 1
+        np.add.at(weights, number, weight * alpha[owner] / _norm(marks)[owner])
+    weights, constant = weights.astype(np.float32), float(w[-1])
 
     def strongest_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
