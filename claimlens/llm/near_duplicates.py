@@ -27,6 +27,10 @@ BLOCK_SETS = 1024
 BLOCK_ELEMENTS = 2_000_000
 # Signatures that a task holds before it passes them on.
 HELD_SIGNATURES = 500_000
+# Shingles, on average, whose signatures meet in one part of the hash domain. A task holds one part at a time.
+PART_SHINGLES = 250_000
+# Bytes of sets that a task deals out to blocks before it passes them on.
+DEALT_BYTES = 16_000_000
 
 
 def near_duplicates(
@@ -52,7 +56,8 @@ def near_duplicates(
     same = sets.where("key IS NOT NULL").groupBy("key").agg(F.min("id").alias("first"), F.count("*").alias("n"))
     first = F.when(F.col("id").isNotNull(), F.coalesce("first", "id"))
     firsts = sets.join(same.where("n > 1").drop("n"), "key", "left").select("id", "n_shingles", first.alias("first"))
-    group = connected_components(_links(docs, words, least)).withColumnsRenamed({"node": "first"})
+    shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+    group = connected_components(_links(docs, words, least, shingles)).withColumnsRenamed({"node": "first"})
     return firsts.join(group, "first", "left").select(
         F.col("id").alias(id_column), "n_shingles", F.coalesce("component", "first").alias("component_id")
     )
@@ -76,9 +81,9 @@ def _key(elements: np.ndarray) -> bytes:
     return np.array([len(elements), elements.sum(), np.bitwise_xor.reduce(elements * elements)], np.uint64).tobytes()
 
 
-def _links(docs: DataFrame, words: int, least: Similarity) -> DataFrame:
-    """Links (``a``, ``b``) that join each document to the others of its group."""
-    parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def _links(docs: DataFrame, words: int, least: Similarity, shingles: int) -> DataFrame:
+    """Links (``a``, ``b``) that join each document to the others of its group. The documents have so many ``shingles``."""
+    parts = max(4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), shingles // PART_SHINGLES)
     docs = docs.where("id IS NOT NULL")
     candidates = (
         docs.mapInArrow(_sign(words, least, parts), "part INT, found BINARY, ids BINARY, bands BINARY")
@@ -203,11 +208,14 @@ def _meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _deal(words: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each document's set for every pair of blocks it takes part in."""
+        """Each document's set for every pair of blocks it takes part in; a large cluster
+        has many, so the sets are passed on a bounded number of bytes at a time."""
         for batch in batches:
             ids, clusters = batch["id"].to_pylist(), batch["clusters"].to_pylist()
             rows: list[tuple[bytes, int, bytes]] = []
+            held = 0
             for row, elements in shingle_sets(batch["text"], words):
+                packed = elements.tobytes()
                 for c in clusters[row]:
                     name = np.array([c["component"]["band"], c["component"]["id"]], np.int64).tobytes()
                     n = c["blocks"]
@@ -215,14 +223,22 @@ def _deal(words: int):
                     for other in range(n) if n > 1 else [own]:
                         if other != own or n == 1:
                             pair = np.array([min(own, other), max(own, other)], np.int32).tobytes()
-                            rows.append((name + pair, ids[row], elements.tobytes()))
-            columns = zip(*rows, strict=True) if rows else ([], [], [])
-            kinds = (pa.binary(), pa.int64(), pa.binary())
-            yield pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["cluster", "id", "elements"])
+                            rows.append((name + pair, ids[row], packed))
+                            held += len(packed)
+                            if held >= DEALT_BYTES:
+                                yield _dealt(rows)
+                                rows, held = [], 0
+            yield _dealt(rows)
 
     return deal
 
 
+def _dealt(rows: list[tuple[bytes, int, bytes]]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else ([], [], [])
+    kinds = (pa.binary(), pa.int64(), pa.binary())
+    return pa.record_batch([pa.array(c, t) for c, t in zip(columns, kinds, strict=True)], ["cluster", "id", "elements"])
+
+
 def _compare(least: Similarity):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Ties each set to the smallest id that it reaches by links inside its two blocks."""

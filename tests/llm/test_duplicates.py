@@ -6,10 +6,12 @@ import re
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from claimlens.llm.components import connected_components
 from claimlens.llm.exact_duplicates import exact_duplicates
+from claimlens.llm import near_duplicates as near
 from claimlens.llm.near_duplicates import near_duplicates, shared_elements
 from claimlens.llm.signatures import Similarity, signatures
 
@@ -122,3 +124,14 @@ def test_exact_duplicates_of_odd_rows(docs):
         (0, 0, 1, False), (0, 4, 3, False), (4, 4, 3, True), (4, 4, 3, True),
     ]
     assert exact_duplicates(docs([])).collect() == []
+
+
+def test_sets_of_a_large_cluster_are_passed_on_in_small_lots():
+    """Each of these texts goes to 99 pairs of blocks, 160 MB in all."""
+    texts = [" ".join(f"w{i}-{k}" for k in range(1000)) for i in range(200)]
+    clusters = [[{"component": {"band": 3, "id": 7}, "blocks": 100}]] * len(texts)
+    kind = pa.list_(pa.struct([("component", pa.struct([("band", pa.int32()), ("id", pa.int64())])), ("blocks", pa.int32())]))
+    batch = pa.record_batch([pa.array(range(200)), pa.array(texts), pa.array(clusters, kind)], ["id", "text", "clusters"])
+    lots = [(lot.num_rows, lot.nbytes) for lot in near._deal(5)(iter([batch]))]
+    assert sum(rows for rows, _ in lots) == 99 * 200
+    assert max(size for _, size in lots) < 20_000_000
