@@ -39,7 +39,8 @@ def test_only_lines_with_copies_are_moved(spark, tmp_path_factory):
     rows = [tuple(dict.fromkeys(PRESC_COLUMNS) | {"npi": str(i), "drug_name": "x", "source_file": "f", "line_no": i} for _ in [0])[0] for i in range(50)]
     rows = spark.createDataFrame([tuple(row[c] for c in PRESC_COLUMNS) for row in rows + rows[:1]], PRESC_SCHEMA)
     versions = rows.selectExpr("*", "1L AS versions")
-    made = current_versions._latest_versions(versions)
-    assert len(_moved(made)) == 1 and made.count() == 50
+    for made, n in ((history.deduplicated_lines(rows), 50), (current_versions._latest_versions(versions), 50)):
+        assert len(_moved(made)) == 1 and made.count() == n
     alone, _ = repeats.split_repeated(rows, history.LINE_KEY)
     assert alone.count() == 49 and not _moved(alone)
+    assert [tuple(r) for r in history.duplicate_fact_lines(rows).collect()] == [("f", 0, 2)]
