@@ -59,6 +59,17 @@ def test_reports_read_the_prescriptions_once(spark, sf001, name):
     assert len(re.findall(r"FileScan.*presc_raw", plan)) == 1
 
 
+@pytest.mark.parametrize(
+    ("name", "unused"),
+    [
+        ("monthly_cost_per_claim_by_state", ["nppes_provider_city"]),
+    ],
+)
+def test_reports_on_current_versions_move_only_their_columns(spark, sf001, name, unused):
+    plan = _plan(getattr(queries, name)(spark, sf001))
+    assert "total_claim_count" in plan and not [c for c in ["generic_name", "specialty_description", *unused] if c in plan]
+
+
 def test_top_prescribers_read_the_prescriptions_three_times(spark, sf001):
     """Once for the ranks, which are saved, and twice for the rows that have them."""
     for name in ("top_prescribers", "top_prescribers_text_order"):
