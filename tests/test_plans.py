@@ -72,6 +72,13 @@ def test_reports_on_current_versions_move_only_their_columns(spark, sf001, name,
     assert "total_claim_count" in plan and not [c for c in ["generic_name", "specialty_description", *unused] if c in plan]
 
 
+def test_cost_index_moves_only_its_columns(spark, sf001, monkeypatch):
+    seen = []
+    monkeypatch.setattr(queries.costs, "prescriber_cost_index", lambda current: seen.append(_plan(current)))
+    queries.prescriber_cost_index(spark, sf001)
+    assert "total_drug_cost" in seen[0] and "generic_name" not in seen[0] and "nppes_provider_state" not in seen[0]
+
+
 def test_top_prescribers_read_the_prescriptions_three_times(spark, sf001):
     """Once for the ranks, which are saved, and twice for the rows that have them."""
     for name in ("top_prescribers", "top_prescribers_text_order"):
