@@ -65,6 +65,7 @@ def test_reports_read_the_prescriptions_once(spark, sf001, name):
         ("monthly_cost_per_claim_by_state", ["nppes_provider_city"]),
         ("claim_level_shifts", ["nppes_provider_state", "total_drug_cost"]),
         ("monthly_claims_by_state", ["nppes_provider_city", "total_drug_cost"]),
+        ("prescriber_drug_totals", ["nppes_provider_state"]),
     ],
 )
 def test_reports_on_current_versions_move_only_their_columns(spark, sf001, name, unused):
