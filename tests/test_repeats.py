@@ -35,9 +35,9 @@ def _moved(df) -> list[str]:
     return [step for step in steps if "generic_name" in step or "_latest" in step or "max" in step]
 
 
-def test_only_lines_with_copies_are_moved(spark, tmp_path_factory):
-    rows = [tuple(dict.fromkeys(PRESC_COLUMNS) | {"npi": str(i), "drug_name": "x", "source_file": "f", "line_no": i} for _ in [0])[0] for i in range(50)]
-    rows = spark.createDataFrame([tuple(row[c] for c in PRESC_COLUMNS) for row in rows + rows[:1]], PRESC_SCHEMA)
+def test_only_lines_with_copies_are_moved(spark):
+    lines = [{"npi": str(i), "drug_name": "x", "source_file": "f", "line_no": i} for i in range(50)]
+    rows = spark.createDataFrame([tuple(line.get(c) for c in PRESC_COLUMNS) for line in lines + lines[:1]], PRESC_SCHEMA)
     versions = rows.selectExpr("*", "1L AS versions")
     for made, n in ((history.deduplicated_lines(rows), 50), (current_versions._latest_versions(versions), 50)):
         assert len(_moved(made)) == 1 and made.count() == n
